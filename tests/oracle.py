@@ -43,11 +43,23 @@ def _norm(value, digits: int):
 
 
 def rows_of_spark(df, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
+    """Rows of ``df``; timestamps are compared as microseconds since the epoch (any year)."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    cols = [F.unix_micros(F.col(f"`{f.name}`").cast("timestamp")).alias(f.name)
+            if isinstance(f.dataType, (TimestampType, TimestampNTZType)) else F.col(f"`{f.name}`")
+            for f in df.schema.fields]
+    return Counter(tuple(_norm(v, digits) for v in row) for row in df.select(*cols).collect())
 
 
 def rows_of_sql(con, sql: str, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
+    """Rows of ``sql``; timestamps become microseconds since the epoch, as in :func:`rows_of_spark`."""
+    described = con.execute(f"DESCRIBE ({sql})").fetchall()
+    picks = [f'epoch_us("{name}") AS "{name}"' if "TIMESTAMP" in str(kind).upper() else f'"{name}"'
+             for name, kind, *_ in described]
+    wrapped = f"SELECT {', '.join(picks)} FROM ({sql})"
+    return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(wrapped).fetchall())
 
 
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:

@@ -90,17 +90,23 @@ def degrees(graph: Graph) -> DataFrame:
 
 
 def _rank_round(ranks: DataFrame, weighted: DataFrame, reset: float, small: bool) -> DataFrame:
+    """One round as a single aggregation: each vertex's inflow plus its own previous rank.
+
+    Contributions along edges and each vertex's previous rank are stacked and
+    summed per vertex in one shuffle (with a map-side partial sum, so a hub
+    with many in-edges is combined before it moves).
+    """
     sources = ranks.select(F.col("id").alias("src"), F.col("rank"))
     if small:
         sources = F.broadcast(sources)
-    incoming = (weighted.join(sources, "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-                .withColumnRenamed("dst", "id"))
-    return (ranks.select("id", F.col("rank").alias("previous"))
-            .join(incoming, "id", "left")
+    sent = weighted.join(sources, "src").select(
+        F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("inflow"),
+        F.lit(None).cast("double").alias("previous"))
+    kept = ranks.select("id", F.lit(0.0).alias("inflow"), F.col("rank").alias("previous"))
+    return (sent.unionByName(kept).groupBy("id")
+            .agg(F.sum("inflow").alias("inflow"), F.max("previous").alias("previous"))
             .select("id", "previous",
-                    (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("inflow"), F.lit(0.0)))
-                    .alias("rank")))
+                    (F.lit(reset) + F.lit(1.0 - reset) * F.col("inflow")).alias("rank")))
 
 
 def _pagerank_iterate(graph: Graph, max_iter: int, tol: float | None, reset: float,
@@ -115,8 +121,12 @@ def _pagerank_iterate(graph: Graph, max_iter: int, tol: float | None, reset: flo
     pairs = graph.edges.select("src", "dst")
     out_degree = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (pairs.join(_small(out_degree, n, broadcast_rows), "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")))
+    if not small:
+        # Partition the static edge table on its join key once, so each round
+        # shuffles only the (smaller) rank table to meet it.
+        weighted = weighted.repartition("src")
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     ranks = cut_lineage(graph.vertices.select("id", F.lit(1.0).alias("rank")))
     cached: DataFrame | None = None
     rounds = 0
