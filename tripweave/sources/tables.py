@@ -37,11 +37,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    """File stream sources watch folders; a single file is watched through a glob."""
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if single and not path.endswith("]"):
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path to hand a file stream source: folders as they are, a single file through a glob.
+
+    File stream sources watch folders; a glob whose last character is a
+    one-letter class (``x.parque[t]``) matches exactly the one file.
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and not path.endswith("]"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -53,7 +58,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
