@@ -20,6 +20,7 @@ ROLE_CANDIDATES: dict[str, tuple[str, ...]] = {
     "payment_type": ("payment_type", "paymenttype", "payment"),
     "pickup_location_id": ("pickup_location_id", "PULocationID", "pickup_locationid", "pickup"),
     "dropoff_location_id": ("dropoff_location_id", "DOLocationID", "dropoff_locationid", "dropoff"),
+    "pickup_time": ("pickup_time", "tpep_pickup_datetime", "pickup_datetime"),
 }
 
 

@@ -198,6 +198,44 @@ LEFT JOIN taxi_zones b ON r.dst = b.LocationID
 """
 
 
+def borough_flows(spark: SparkSession, tables_dir: str,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Trips and mean fare per ordered (pickup borough, drop-off borough) pair.
+
+    Trips are first reduced to one row per location pair (count, fare sum and
+    fare count), so the zone lookup joins a table bounded by the number of
+    location pairs rather than by the number of trips.  A trip whose zone is
+    NULL or absent from the zone table falls under a NULL borough; the mean
+    fare skips NULL fares and is NULL when a pair has none.
+    """
+    df = trips(spark, tables_dir)
+    pick, drop = require_role(df, "pickup_location_id"), require_role(df, "dropoff_location_id")
+    fare = require_role(df, "fare_amount")
+    pairs = (df.groupBy(F.col(pick).alias("src"), F.col(drop).alias("dst"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(fare).cast("double")).alias("fare_sum"),
+                  F.count(fare).alias("fare_n")))
+    out = pairs
+    for prefix, key in (("src_", "src"), ("dst_", "dst")):
+        side, rows = _zone_side(spark, tables_dir, prefix)
+        if rows <= broadcast_rows:
+            side = F.broadcast(side)
+        out = out.join(side, out[key] == side[f"{prefix}zone_id"], "left")
+    return (out.groupBy(F.col("src_borough").alias("pickup_borough"),
+                        F.col("dst_borough").alias("dropoff_borough"))
+            .agg(F.sum("n").alias("trip_count"),
+                 F.when(F.sum("fare_n") > 0, F.sum("fare_sum") / F.sum("fare_n")).alias("mean_fare")))
+
+
+BOROUGH_FLOWS_SQL = """
+SELECT a.Borough AS pickup_borough, b.Borough AS dropoff_borough, COUNT(*) AS trip_count,
+       AVG(t.fare_amount) AS mean_fare
+FROM taxi_trips t
+LEFT JOIN taxi_zones a ON t.PULocationID = a.LocationID
+LEFT JOIN taxi_zones b ON t.DOLocationID = b.LocationID
+GROUP BY 1, 2
+"""
+
+
 def zone_vertex_features(spark: SparkSession, tables_dir: str,
                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every location vertex with its zone name and borough, PageRank, degree and component."""

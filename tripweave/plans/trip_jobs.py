@@ -100,6 +100,29 @@ GROUP BY PULocationID, DOLocationID
 """
 
 
+def hourly_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per ordered (pickup, drop-off) pair and pickup hour, NULL ends and times included.
+
+    The batch form of the per-window route counts kept by the streaming job:
+    one partial-then-final aggregation on (src, dst, hour), so a hot route
+    is combined inside each map task before the shuffle.
+    """
+    df = trips(spark, tables_dir)
+    pick, drop = require_role(df, "pickup_location_id"), require_role(df, "dropoff_location_id")
+    when = require_role(df, "pickup_time")
+    return (df.select(F.col(pick).alias("src"), F.col(drop).alias("dst"),
+                      F.date_trunc("hour", F.col(when)).alias("hour"))
+            .groupBy("src", "dst", "hour").agg(F.count(F.lit(1)).alias("trip_count")))
+
+
+HOURLY_ROUTE_COUNTS_SQL = """
+SELECT PULocationID AS src, DOLocationID AS dst,
+       CAST(date_trunc('hour', tpep_pickup_datetime) AS TIMESTAMP) AS hour, COUNT(*) AS trip_count
+FROM taxi_trips
+GROUP BY 1, 2, 3
+"""
+
+
 # --- projections and predicates ------------------------------------------------------------
 
 def project_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
