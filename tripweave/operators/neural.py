@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.columns import clipped_log_loss, network_logit, sigmoid
+from tripweave.operators.models import spread
 
 HIDDEN = 16
 STEPS = 3
@@ -143,7 +144,7 @@ def train_network(df: DataFrame, columns: Sequence[str], label_col: str, hidden:
     v = np.zeros_like(theta)
     beta1, beta2 = BETAS
     losses: list[float] = []
-    data = df.select(*columns, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(df.select(*columns, label_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for t in range(1, steps + 1):
             _, loss, grad = loss_and_gradient(data, columns, label_col, weights)
