@@ -128,3 +128,18 @@ def test_components_on_a_long_chain(spark):
     g = build_graph(spark.createDataFrame(rows, TRIP_SCHEMA), "pick", "drop")
     labels = {r.component for r in connected_components(g, max_rounds=40).collect()}
     assert labels == {0}
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_location_pagerank_to_tolerance_matches_many_rounds(spark, request, which):
+    from oracle import duck
+    from tripweave.plans import location_graph_jobs as loc
+    from tripweave.plans.graph_sql import pagerank_ctes, with_graph
+
+    tables = request.getfixturevalue(which)
+    got = {r.id: r.pagerank for r in loc.converged_location_pagerank(spark, tables, tol=1e-6).collect()}
+    sql = with_graph("taxi_trips", "PULocationID", "DOLocationID", pagerank_ctes(120))
+    want = dict(duck(tables).execute(sql + "\nSELECT id, pagerank FROM pr").fetchall())
+    assert got.keys() == want.keys()
+    for v in want:
+        assert got[v] == pytest.approx(want[v], rel=1e-4)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tripweave.functions.roles import require_role
 from tripweave.operators.enrich import attach_features
 from tripweave.operators.graph import (DEFAULT_BROADCAST_ROWS, Graph, build_graph,
-                                       connected_components, degrees, pagerank, vertex_features)
+                                       connected_components, degrees, pagerank,
+                                       pagerank_until_converged, vertex_features)
 from tripweave.operators.prepare import feature_array, int_label, model_columns
 from tripweave.plans.graph_sql import (components_ctes, degree_ctes, pagerank_ctes, with_graph)
 from tripweave.plans.trip_jobs import TRIP_COLUMNS, trips, zones
@@ -57,6 +58,16 @@ def location_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 PAGERANK_SQL = with_graph(_T, _S, _D, pagerank_ctes(5)) + "\nSELECT id, pagerank FROM pr"
 
 
+def converged_location_pagerank(spark: SparkSession, tables_dir: str, tol: float = 1e-4) -> DataFrame:
+    """PageRank of every location run until no rank moves by more than ``tol`` (relative) in a round.
+
+    The fixed-round jobs stop after 5 or 10 rounds whatever the graph; this
+    one stops when the ranks have settled, checkpointing every few rounds so
+    the plan stays short however many rounds that takes.
+    """
+    return pagerank_until_converged(trip_graph(trips(spark, tables_dir)), tol=tol)
+
+
 def location_pagerank_10_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every location after 10 rounds."""
     return pagerank(trip_graph(trips(spark, tables_dir)), max_iter=10)
