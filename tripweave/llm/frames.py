@@ -27,6 +27,11 @@ def settled(df: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
 
 
+def lookup(df: DataFrame, at_most: int, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A lookup table that has ``at_most`` rows for certain: broadcast if these are few, else settled."""
+    return F.broadcast(df) if at_most <= broadcast_rows else settled(df, broadcast_rows)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """A column name derived from ``base`` that ``df`` does not have, in any letter case."""
     taken = {c.lower() for c in df.columns}

@@ -20,7 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tripweave.llm.frames import settled
+from tripweave.llm.frames import lookup, settled
 from tripweave.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -29,7 +29,7 @@ BANDS, BAND_ROWS = 40, 5
 SKETCH_BITS = 192
 #: Of 192 one-bit minima, two sets with similarity 0.8 agree on 173 on average, with a deviation of 4.
 LEAST_EQUAL_BITS = 148
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 2
 
 _FEATURES = "n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"
 
@@ -55,18 +55,18 @@ def _shingle_hashes(text: str | None, size: int) -> np.ndarray:
 
 @lru_cache(maxsize=4)
 def _hash_family(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Multipliers and offsets of ``count`` strongly universal functions from 32 bits to 32 bits."""
-    draws = np.random.default_rng(20_240_131).integers(0, 2**63, (2, count, 1), dtype=np.uint64)
-    return draws[0] * np.uint64(2) + np.uint64(1), draws[1] * np.uint64(2)
+    """Odd multipliers and offsets of ``count`` universal functions from 32 bits to 32 bits."""
+    draws = np.random.default_rng(20_240_131).integers(0, 2**32, (2, count, 1), dtype=np.uint32)
+    return draws[0] | np.uint32(1), draws[1]
 
 
 def _minima(hashes: np.ndarray, count: int, block: int = 1024) -> np.ndarray:
     factor, offset = _hash_family(count)
-    short = hashes >> np.uint64(32)
-    least = np.full(count, np.iinfo(np.uint64).max, np.uint64)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(count, np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(short), block):
         np.minimum(least, (factor * short[i:i + block] + offset).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return least
 
 
 def _features(text: str | None, size: int) -> tuple:
@@ -76,7 +76,7 @@ def _features(text: str | None, size: int) -> tuple:
     minima = _minima(hashes, BANDS * BAND_ROWS)
     digest = xxhash.xxh3_128_digest(hashes.tobytes())
     high, low = np.frombuffer(digest, np.int64)
-    bits = np.packbits((minima[:SKETCH_BITS] & 1).astype(np.uint8)).view(np.int64)
+    bits = np.packbits((minima[:SKETCH_BITS] * np.uint32(0x9E3779B1) >> 31).astype(np.uint8)).view(np.int64)
     rows = minima.reshape(BANDS, BAND_ROWS)
     bands = [xxhash.xxh64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(rows)]
     return len(hashes), int(high), int(low), bits.tolist(), bands
@@ -108,10 +108,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state != before:
         before = state
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = settled(both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m")))
-        edges, _ = stored(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        least = settled(edges.groupBy("u").agg(F.min("v").alias("m")))
-        edges, state = stored(edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+        least = lookup(both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m")), 2 * state[0])
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v")
+        least = lookup(large.groupBy("u").agg(F.min("v").alias("m")), state[0])
+        edges, state = stored(large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             least.withColumnRenamed("m", "v")))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
@@ -133,10 +133,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             found.append(100 * shared >= percent * (len(one) + len(other) - shared))
         return pd.Series(found, dtype="bool")
 
-    pairs = settled(pairs)
+    pairs = cut_lineage(pairs)
+    found = pairs.count()
+    pairs = lookup(pairs, found)
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(
-        settled(pairs.select("b").distinct()), "b", "left_semi")
+        lookup(pairs.select("b").distinct(), found), "b", "left_semi")
     return left.join(right, "b").filter(alike("text_a", "text_b")).select("a", "b").distinct()
 
 
@@ -166,31 +168,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .filter("low != high").select("bucket"))
     buckets = cut_lineage(banded.join(crowded, "bucket", "left_semi"))
 
-    links = _verified_links(buckets, texts, shingle_words, percent)
-    components = settled(connected_components(links).withColumnRenamed("node", "rep"))
+    components = _linked_components(buckets, texts, shingle_words, percent).withColumnRenamed("id", "rep")
     return members.join(components, "rep", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "rep").alias("component_id"),
         (F.col("id") == F.coalesce("component", "rep")).alias("kept"))
 
 
-def _verified_links(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that join all documents which similar members of their buckets can reach."""
-    links = None
+def _linked_components(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component) of all documents that some similar member of their buckets links to others."""
+    links = parts = None
     open_rows = buckets.withColumn("component", F.col("id"))
     for turn in range(CENTRE_ROUNDS + 1):
-        if links is not None:
-            parts = settled(connected_components(links).withColumnRenamed("node", "id"))
-            open_rows = buckets.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-            unfinished = settled(open_rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                                 .filter("low != high").select("bucket"))
-            open_rows = open_rows.join(unfinished, "bucket", "left_semi")
-        open_rows = cut_lineage(open_rows)
-        if open_rows.isEmpty():
-            break
-        order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "component", "id")
-        centres = settled(open_rows.groupBy("bucket").agg(F.min(F.struct(
-            order.alias("order"), F.col("id").alias("b"), F.col("component").alias("of"),
-            F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))).alias("c")).select("bucket", "c.*"))
+        rows = open_rows.count()
+        # the smallest id first: it tends to be everyone's original; then any member, another in each bucket
+        order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "id")
+        centres = lookup(open_rows.groupBy("bucket").agg(
+            F.min(F.struct(order.alias("order"), F.col("id").alias("b"), F.col("component").alias("of"),
+                           F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))).alias("c"),
+            F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select(
+                "bucket", "c.*"), rows, broadcast_rows=500_000)
         strays = open_rows.join(centres, "bucket").filter("component != of")
         if turn == CENTRE_ROUNDS:  # the few left over meet every member outside their component
             others = open_rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("of"),
@@ -202,8 +198,11 @@ def _verified_links(buckets: DataFrame, texts: DataFrame, size: int, percent: in
             (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
             & (equal_bits >= LEAST_EQUAL_BITS)).select(F.col("id").alias("a"), "b").distinct()
         new = cut_lineage(_similar(pairs, texts, size, percent))
-        links = new if links is None else links.unionByName(new)
-    return links if links is not None else buckets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            parts = lookup(cut_lineage(connected_components(links).withColumnRenamed("node", "id")), 2 * links.count())
+            open_rows = buckets.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return parts
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
