@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.graph import DEFAULT_BROADCAST_ROWS, build_graph, vertex_features
+from tripweave.operators.graph import DEFAULT_BROADCAST_ROWS
 
 FEATURE_COLUMNS = ("pagerank", "degree", "component")
 
@@ -38,17 +38,3 @@ def attach_features(rows: DataFrame, features: DataFrame, key_col: str, feature_
         side = F.broadcast(side)
     joined = rows.join(side, rows[key_col] == side[key], how)
     return joined.drop(key)
-
-
-def graph_enriched(rows: DataFrame, src_col: str, dst_col: str, key_col: str | None = None,
-                   rounds: int = 5, prefix: str = "",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Build the graph of ``rows`` and attach the ``key_col`` end's pagerank, degree and component.
-
-    The graph is collapsed to routes and materialised once; the rows are then
-    read a second time for the join.
-    """
-    graph = build_graph(rows, src_col, dst_col, materialize=True)
-    features = vertex_features(graph, how="left", rounds=rounds, broadcast_rows=broadcast_rows)
-    return attach_features(rows, features, key_col or src_col, graph.vertex_count(), prefix=prefix,
-                           broadcast_rows=broadcast_rows)

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripweave.operators.summaries import count_by
 from tripweave.session import cut_lineage
@@ -262,10 +262,3 @@ def vertex_features(graph: Graph, how: str = "left", rounds: int = 5, keep_type:
     comps = cut_lineage(connected_components(graph, broadcast_rows=broadcast_rows))
     base = graph.vertices.select("id", "type") if keep_type else graph.vertices.select("id")
     return base.join(ranks, "id", how).join(deg, "id", how).join(comps, "id", how)
-
-
-def empty_vertex_features(graph: Graph) -> DataFrame:
-    """An empty frame with the vertex-feature schema of ``graph``."""
-    schema = StructType([StructField("id", graph.id_type), StructField("pagerank", DoubleType()),
-                         StructField("degree", LongType()), StructField("component", graph.id_type)])
-    return graph.vertices.sparkSession.createDataFrame([], schema)

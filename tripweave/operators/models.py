@@ -57,21 +57,21 @@ def boosted_trees(label_col: str, features_col: str = FEATURES, rounds: int = 50
                          checkpointInterval=10)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a training set at least one partition per core.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal a training set out by its rows' content, in a fixed order.
 
-    A big table already arrives in many splits and is left alone; a file
-    written as one row group would otherwise train on one core.
+    Tree models sample rows by partition and position.  Dealt out like this, the
+    same rows give the same trees whatever the file layout and number of cores.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(count, *df.columns).sortWithinPartitions(*df.columns)
 
 
-def fit_pipeline(df: DataFrame, inputs: Sequence[str], estimator) -> PipelineModel:
+def fit_pipeline(df: DataFrame, inputs: Sequence[str], estimator, partitions: int | None = None) -> PipelineModel:
     """Fit assembler plus ``estimator`` on ``df``, cached for the fit and released after."""
-    data = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [*inputs, estimator.getLabelCol()]
+    data = spread(df.select(*dict.fromkeys(columns)), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler(inputs, estimator.getFeaturesCol()), estimator]).fit(data)
     finally:

@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "tripweave",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
@@ -48,13 +49,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     Order: the SparkContext's own checkpoint dir, then ``spark.checkpoint.dir``
     from the session config, then (only when both are unset) a folder under
-    ``spark.sql.warehouse.dir``.
+    ``spark.sql.warehouse.dir``.  That folder may be local to one machine, so on
+    a cluster an unset ``spark.checkpoint.dir`` is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"

@@ -1,7 +1,7 @@
 """Declared schemas of the tables the jobs read.
 
-Reading with a declared schema skips inference, fails fast on a file whose
-columns drifted, and lets Spark prune columns at the scan.
+Reading with a declared schema gives every file the same column types and lets
+Spark prune columns at the scan.
 """
 
 from __future__ import annotations

@@ -2,19 +2,21 @@
 
 A stored table is a folder of Parquet files (or any file format Spark
 writes).  ``update_table`` gives the set-where-condition update of a table
-format with a transaction log, on plain files: the updated rows are cut from
-the table's lineage through a reliable checkpoint, then written over the
-folder.  The rewrite covers the whole table and assumes a single writer.
+format with a transaction log, on plain files: the updated rows are written
+once, to a folder beside the table, and the two folders then change names.  A
+failed write leaves the table as it was.  It assumes a single writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tripweave.session import cut_lineage
+from tripweave.functions.roles import ROLE_CANDIDATES
 from tripweave.sources.schemas import SCHEMAS
 
 
@@ -23,18 +25,65 @@ def table_location(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def fitted_schema(declared: StructType, columns: Sequence[str]) -> StructType:
+    """The declared schema under the column names that a file has.
+
+    A role column that the file spells differently keeps the declared type under
+    the file's name.  Role columns that the file lacks are left out, so that
+    binding them fails with the names tried; other absent columns stay and read
+    as NULL.
+    """
+    own = {c.lower(): c for c in reversed(columns)}
+    fields: dict[str, StructField] = {}
+    for field in declared:
+        names = next((c for c in ROLE_CANDIDATES.values() if field.name in c), None)
+        for name in [field.name] if names is None else names:
+            if name.lower() in own:
+                fields.setdefault(name.lower(), StructField(own[name.lower()], field.dataType, True))
+            elif names is None:
+                fields.setdefault(name.lower(), field)
+    return StructType(list(fields.values()))
+
+
+def table_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """Schema to read table ``name`` with: its declared types under the file's own column names."""
+    declared = SCHEMAS[name]
+    return fitted_schema(declared, spark.read.parquet(path).columns) if name == "taxi_trips" else declared
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                declared: bool = True) -> DataFrame:
     """Read one of the known tables, with its declared schema by default."""
-    reader = spark.read
+    reader, path = spark.read, table_location(tables_dir, name)
     if declared and name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_location(tables_dir, name))
+        reader = reader.schema(table_schema(spark, path, name))
+    return reader.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load Parquet with the schema stored in the files (inferred)."""
-    return spark.read.parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; an error if the store refuses."""
+    fs, hadoop_source = _file_system(spark, source)
+    if not fs.rename(hadoop_source, _file_system(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def store_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` store something at ``path`` unless it is there already; never half-written."""
+    if not path_exists(spark, path):
+        fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+        write(fresh)
+        move(spark, fresh, path)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -43,24 +92,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
     File stream sources watch folders; a glob whose last character is a
     one-letter class (``x.parque[t]``) matches exactly the one file.
     """
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and not path.endswith("]"):
+    fs, hadoop_path = _file_system(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile() and not path.endswith("]"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a known table as a file stream with its declared schema."""
-    path = table_location(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(spark, path))
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None) -> None:
     """Store all rows of ``df`` at ``path``, replacing what was there by default."""
@@ -97,8 +134,19 @@ def update_where(df: DataFrame, condition: str | Column,
 
 
 def update_table(spark: SparkSession, path: str, condition: str | Column,
-                 assignments: Mapping[str, str | Column], fmt: str = "parquet") -> None:
-    """Apply ``update_where`` to the table stored at ``path`` and write it back in place."""
-    current = read_stored(spark, path, fmt)
-    updated = cut_lineage(update_where(current, condition, assignments))
-    write_table(updated, path, fmt=fmt, mode="overwrite")
+                 assignments: Mapping[str, str | Column], fmt: str = "parquet") -> str:
+    """Apply ``update_where`` to the table stored at ``path``; return where the rows before it are.
+
+    The earlier version stays readable in a folder beside the table until its owner removes it.
+    """
+    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    fresh, before = f"{path}-updated-{mark}", f"{path}-before-{mark}"
+    write_table(update_where(read_stored(spark, path, fmt), condition, assignments), fresh, fmt=fmt)
+    move(spark, path, before)
+    try:
+        move(spark, fresh, path)
+    except Exception:
+        move(spark, before, path)
+        raise
+    spark.catalog.refreshByPath(path)
+    return before

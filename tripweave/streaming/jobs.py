@@ -29,9 +29,8 @@ from tripweave.operators.prepare import binary_label, model_columns
 from tripweave.operators.summaries import count_by, mean_by
 from tripweave.plans import location_graph_jobs as loc
 from tripweave.plans import trip_jobs as tj
-from tripweave.session import cut_lineage
-from tripweave.sources.tables import update_where
-from tripweave.streaming.runner import (BATCH, append_to_files, latest_per_key, read_appended,
+from tripweave.sources.tables import path_exists, store_once, update_where
+from tripweave.streaming.runner import (BATCH, append_to_files, latest_per_key,
                                         run_until_caught_up, run_update_log, stream_paths,
                                         stream_source, write_batch)
 
@@ -123,8 +122,7 @@ def streaming_distinct_locations(spark: SparkSession, tables_dir: str, out_dir:
     pick, drop = require_role(trips, "pickup_location_id"), require_role(trips, "dropoff_location_id")
     ids = (trips.select(F.explode(F.array(pick, drop)).alias("id")).where(F.col("id").isNotNull())
            .dropDuplicates(["id"]).withColumn("type", F.lit("location")))
-    append_to_files(ids, paths)
-    return read_appended(spark, paths)
+    return append_to_files(ids, paths)
 
 
 # Every arrived trip once per occurrence, columns as stored.
@@ -136,8 +134,7 @@ def streaming_trip_table_append(spark: SparkSession, tables_dir: str, out_dir: s
                                 source_path: str | None = None) -> DataFrame:
     """Every arriving trip appended once to a stored table; a restart writes no batch twice."""
     paths = stream_paths(spark, "trip_table_append", out_dir)
-    append_to_files(_trips(spark, tables_dir, max_files_per_trigger, source_path), paths)
-    return read_appended(spark, paths)
+    return append_to_files(_trips(spark, tables_dir, max_files_per_trigger, source_path), paths)
 
 
 def streaming_zero_passenger_fix(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -147,8 +144,14 @@ def streaming_zero_passenger_fix(spark: SparkSession, tables_dir: str, out_dir:
     paths = stream_paths(spark, "zero_passenger_fix", out_dir)
     trips = _trips(spark, tables_dir, max_files_per_trigger, source_path)
     passengers = require_role(trips, "passenger_count")
-    append_to_files(update_where(trips, f"`{passengers}` = 0", {passengers: "1"}), paths)
-    return read_appended(spark, paths)
+    return append_to_files(update_where(trips, f"`{passengers}` = 0", {passengers: "1"}), paths)
+
+
+def _fit_card_forest(trips: DataFrame) -> PipelineModel:
+    distance, passengers, fare, payment = model_columns(trips)
+    inputs = [distance, passengers, fare]
+    rows = trips.select(*inputs, payment).dropna().withColumn("label", binary_label(payment, 1))
+    return ml.fit_pipeline(rows, inputs, ml.random_forest("label"))
 
 
 def streaming_score_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -156,26 +159,20 @@ def streaming_score_trips(spark: SparkSession, tables_dir: str, out_dir: str | N
                           source_path: str | None = None) -> DataFrame:
     """Complete arriving trips scored by a saved baseline forest of card payment.
 
-    Without ``model_path`` the forest is first fitted on the stored trips and
-    saved next to the output; either way the scoring model is the one loaded
-    back from its path.
+    Without ``model_path`` the first run fits the forest on the stored trips and
+    saves it next to the output; a restart finds it there, so one output table
+    holds the scores of one model.
     """
     paths = stream_paths(spark, "score_trips", out_dir)
     if model_path is None:
         model_path = paths.sink.rsplit("/", 1)[0] + "/model"
-        batch = tj.trips(spark, tables_dir)
-        distance, passengers, fare, payment = model_columns(batch)
-        inputs = [distance, passengers, fare]
-        rows = (batch.select(*inputs, payment).dropna()
-                .withColumn("label", binary_label(payment, 1)))
-        ml.fit_pipeline(rows, inputs, ml.random_forest("label")).write().overwrite().save(model_path)
+        store_once(spark, model_path, lambda path: _fit_card_forest(tj.trips(spark, tables_dir)).save(path))
     model = PipelineModel.load(model_path)
     trips = _trips(spark, tables_dir, max_files_per_trigger, source_path)
     distance, passengers, fare, payment = model_columns(trips)
     inputs = [distance, passengers, fare]
     complete = trips.select(*inputs, payment).dropna(subset=inputs + [payment])
-    append_to_files(ml.binary_scores(model.transform(complete), inputs + [payment]), paths)
-    return read_appended(spark, paths)
+    return append_to_files(ml.binary_scores(model.transform(complete), inputs + [payment]), paths)
 
 
 def streaming_enrich_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -183,18 +180,19 @@ def streaming_enrich_trips(spark: SparkSession, tables_dir: str, out_dir: str |
                            source_path: str | None = None) -> DataFrame:
     """Arriving trips with their pickup's graph features, computed once beforehand from the stored trips.
 
-    The feature table (one row per location) is a static side joined to
-    every micro-batch; it is broadcast under the same checked size limit as
+    The feature table (one row per location) is saved next to the output by the
+    first run and reused by every later one.  It is a static side joined to every
+    micro-batch, broadcast under the same checked size limit as
     in batch enrichment.
     """
     paths = stream_paths(spark, "enrich_trips", out_dir)
-    stored = tj.trips(spark, tables_dir)
-    graph = loc.trip_graph(stored)
-    features = cut_lineage(vertex_features(graph, how="left", rounds=5))
+    features_path = paths.sink.rsplit("/", 1)[0] + "/features"
+    store_once(spark, features_path, lambda path: vertex_features(
+        loc.trip_graph(tj.trips(spark, tables_dir)), how="left", rounds=5).write.parquet(path))
+    features = spark.read.parquet(features_path)
     trips = _trips(spark, tables_dir, max_files_per_trigger, source_path)
     pick = require_role(trips, "pickup_location_id")
-    append_to_files(attach_features(trips, features, pick, graph.vertex_count()), paths)
-    return read_appended(spark, paths)
+    return append_to_files(attach_features(trips, features, pick, features.count()), paths)
 
 
 # --- recomputed per batch ----------------------------------------------------------------------
@@ -224,5 +222,7 @@ def streaming_location_pagerank(spark: SparkSession, tables_dir: str, out_dir: s
     writer = (routes.writeStream.outputMode("append").foreachBatch(log_routes_and_rank)
               .option("checkpointLocation", paths.checkpoint))
     run_until_caught_up(writer)
+    if not path_exists(spark, ranks_dir):  # no trip has arrived yet
+        return spark.createDataFrame([], f"id {dict(routes.dtypes)['src']}, pagerank double")
     latest = spark.read.parquet(ranks_dir).agg(F.max(BATCH)).first()[0]
     return spark.read.parquet(ranks_dir).where(F.col(BATCH) == latest).select("id", "pagerank")

@@ -21,13 +21,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripweave.session import work_path
 from tripweave.sources.schemas import SCHEMAS
-from tripweave.sources.tables import stream_path, table_location
+from tripweave.sources.tables import path_exists, stream_path, table_location, table_schema
 
 BATCH = "batch_id"
 
@@ -51,10 +52,17 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str,
     """A known table read as a file stream with its declared schema.
 
     ``source_path`` overrides the table's location, for a folder that files
-    keep arriving in.
+    keep arriving in.  Columns take the names in the files that are there; a
+    folder without files is read under the declared names.
     """
     path = source_path or table_location(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    try:
+        schema = table_schema(spark, path, name)
+    except AnalysisException as nothing_there:
+        if nothing_there.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, path))
@@ -73,18 +81,24 @@ def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None
 
 
 def append_to_files(stream: DataFrame, paths: StreamPaths, fmt: str = "parquet",
-                    query_name: str | None = None) -> None:
-    """Append ``stream`` to the file sink at ``paths.sink`` exactly once per row, until caught up."""
+                    query_name: str | None = None) -> DataFrame:
+    """Append ``stream`` to the file sink at ``paths.sink`` exactly once per row, until caught up.
+
+    Returns the committed rows of the sink (its log decides which files count).
+    """
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.sink))
     if query_name:
         writer = writer.queryName(query_name)
     run_until_caught_up(writer)
+    return stream.sparkSession.read.format(fmt).schema(stream.schema).load(paths.sink)
 
 
-def read_appended(spark: SparkSession, paths: StreamPaths, fmt: str = "parquet") -> DataFrame:
-    """The committed rows of a file sink (its log decides which files count)."""
-    return spark.read.format(fmt).load(paths.sink)
+def _ensure_log(stream: DataFrame, sink: str) -> None:
+    """Leave a batch without rows at ``sink`` if no batch has been written yet."""
+    spark = stream.sparkSession
+    if not path_exists(spark, sink):
+        write_batch(spark.createDataFrame([], stream.schema), sink, -1)
 
 
 def _batch_folder(sink: str, batch_id: int) -> str:
@@ -109,6 +123,7 @@ def run_update_log(stream: DataFrame, paths: StreamPaths,
     writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", paths.checkpoint))
     run_until_caught_up(writer)
+    _ensure_log(stream, sink)
 
 
 def latest_per_key(spark: SparkSession, paths: StreamPaths, keys: Sequence[str],
