@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
 from pathlib import Path
 
@@ -30,12 +31,23 @@ END_OF_TEXT = 1
 #: Ranks within a class are counted in this many parts, so that no class is sorted by one task.
 PARTS = 1024
 CACHED_WORDS = 1_000_000
+MARKS = string.punctuation.replace("'", "")
 
 _encoders: dict[str, _WordEncoder] = {}
 
 
+def _stem_and_marks(word: str) -> tuple[str, str]:
+    """A word of Latin letters in lower case and the punctuation after it; any other word whole.
+
+    The tokenizer lower-cases texts and treats letters and punctuation apart, so both parts keep
+    their ids.  Far fewer stems than words are new to a worker.
+    """
+    stem = word.rstrip(MARKS)
+    return (stem.lower(), word[len(stem):]) if stem.isalpha() and max(stem) < "\u0250" else (word, "")
+
+
 class _WordEncoder:
-    """Token ids of whole texts for tokenizers that never join characters across white space.
+    """Token ids of whole texts, for tokenizers that lower-case and split at white space and punctuation.
 
     Words repeat, so each distinct one is tokenised once per Python worker; the store of known
     words starts afresh when full.
@@ -47,19 +59,21 @@ class _WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids and the end mark as little-endian unsigned 32-bit numbers."""
         split = [(t or "").encode().split() for t in texts]
         if len(self._known) > CACHED_WORDS:
-            self._known = {}
-        known = self._known
-        new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            self._known, self._parts = {}, {}
+        known, parts = self._known, self._parts
+        new = {w: _stem_and_marks(w.decode()) for words in split for w in words if w not in known}
+        unseen = list({part for pair in new.values() for part in pair if part not in parts})
+        for i in range(0, len(unseen), 10_000):
+            block = unseen[i:i + 10_000]
+            found = self._tokenizer.encode_batch_fast(block, add_special_tokens=False)
+            parts.update((part, np.array(f.ids, "<u4").tobytes()) for part, f in zip(block, found))
+        known.update((word, parts[stem] + parts[marks]) for word, (stem, marks) in new.items())
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
