@@ -13,6 +13,7 @@ pieces within their class and looks up each rank's place.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import string
 import zlib
@@ -30,20 +31,20 @@ SIZES = 256
 END_OF_TEXT = 1
 #: Ranks within a class are counted in this many parts, so that no class is sorted by one task.
 PARTS = 1024
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 MARKS = string.punctuation.replace("'", "")
 
 _encoders: dict[str, _WordEncoder] = {}
 
 
-def _stem_and_marks(word: str) -> tuple[str, str]:
-    """A word of Latin letters in lower case and the punctuation after it; any other word whole.
+def _stem_and_marks(word: str) -> tuple[str, str | None]:
+    """A word of Latin letters in lower case and the punctuation after it; any other word whole and None.
 
     The tokenizer lower-cases texts and treats letters and punctuation apart, so both parts keep
     their ids.  Far fewer stems than words are new to a worker.
     """
     stem = word.rstrip(MARKS)
-    return (stem.lower(), word[len(stem):]) if stem.isalpha() and max(stem) < "\u0250" else (word, "")
+    return (stem.lower(), word[len(stem):]) if stem.isalpha() and max(stem) < "\u0250" else (word, None)
 
 
 class _WordEncoder:
@@ -58,22 +59,25 @@ class _WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        simple = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
+        self._stem_tokenizer = Tokenizer.from_str(json.dumps(simple))  # stems need no further preparation
         self._known: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids and the end mark as little-endian unsigned 32-bit numbers."""
         split = [(t or "").encode().split() for t in texts]
         if len(self._known) > CACHED_WORDS:
-            self._known, self._parts = {}, {}
+            self._known, self._parts = {}, {"": b""}
         known, parts = self._known, self._parts
         new = {w: _stem_and_marks(w.decode()) for words in split for w in words if w not in known}
-        unseen = list({part for pair in new.values() for part in pair if part not in parts})
-        for i in range(0, len(unseen), 10_000):
-            block = unseen[i:i + 10_000]
-            found = self._tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            parts.update((part, np.array(f.ids, "<u4").tobytes()) for part, f in zip(block, found))
-        known.update((word, parts[stem] + parts[marks]) for word, (stem, marks) in new.items())
+        stems = {stem for stem, marks in new.values() if marks is not None and stem not in parts}
+        others = {part for stem, marks in new.values() for part in ((stem,) if marks is None else (marks,)) if part not in parts}
+        for tokenizer, unseen in ((self._stem_tokenizer, list(stems)), (self._tokenizer, list(others))):
+            found = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+            parts.update((part, np.array(f.ids, "<u4").tobytes()) for part, f in zip(unseen, found))
+        known.update((word, parts[stem] + parts[marks or ""]) for word, (stem, marks) in new.items())
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
