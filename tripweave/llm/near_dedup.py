@@ -30,6 +30,8 @@ SKETCH_BITS = 192
 #: Of 192 one-bit minima, two sets with similarity 0.8 agree on 173 on average, with a deviation of 4.
 LEAST_EQUAL_BITS = 148
 CENTRE_ROUNDS = 2
+#: Texts that share a row or a column of the grid in which pairs are checked.
+CELL_TEXTS = 2_000
 
 _FEATURES = "n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"
 
@@ -118,28 +120,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` % alike."""
-
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets: dict[str, set] = {}
-        found = []
-        for a, b in zip(left, right):
-            if b not in sets:  # many pairs in a row share their centre
-                sets.clear()
-                sets[b] = shingles(b, size)
-            one, other = shingles(a, size), sets[b]
-            shared = len(one & other)
-            found.append(100 * shared >= percent * (len(one) + len(other) - shared))
-        return pd.Series(found, dtype="bool")
+    """The pairs (a, b) whose full shingle sets are at least ``percent`` % alike.
 
+    Documents are dealt to the rows and columns of a grid, and each pair is checked in its cell.
+    A text goes once to each cell that needs it, however many partners it has there, so neither
+    texts nor shingle sets are repeated for each pair.
+    """
     pairs = cut_lineage(pairs)
-    found = pairs.count()
-    pairs = lookup(pairs, found)
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(
-        lookup(pairs.select("b").distinct(), found), "b", "left_semi")
-    return left.join(right, "b").filter(alike("text_a", "text_b")).select("a", "b").distinct()
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().count()
+    sides = 1 + wanted // CELL_TEXTS
+    cells = pairs.select(F.pmod(F.xxhash64("a"), F.lit(sides)).alias("x"), F.pmod(F.xxhash64("b"), F.lit(sides)).alias("y"), "a", "b")
+    needs = lookup(cells.select("x", "y", F.col("a").alias("id")).union(cells.select("x", "y", "b")).distinct(),
+                   2 * pairs.count())
+    bodies = texts.join(needs, "id").select("x", "y", "id", "text")
+
+    def alike(cell: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
+        sets = {i: shingles(t, size) for i, t in zip(bodies["id"], bodies["text"])}
+        linked = []
+        for a, b in zip(cell["a"], cell["b"]):
+            shared = len(sets[a] & sets[b])
+            linked.append(100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared))
+        return cell.loc[linked, ["a", "b"]]
+
+    return cells.groupBy("x", "y").cogroup(bodies.groupBy("x", "y")).applyInPandas(alike, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
