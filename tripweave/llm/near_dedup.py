@@ -132,7 +132,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     cells = pairs.select(F.pmod(F.xxhash64("a"), F.lit(sides)).alias("x"), F.pmod(F.xxhash64("b"), F.lit(sides)).alias("y"), "a", "b")
     needs = lookup(cells.select("x", "y", F.col("a").alias("id")).union(cells.select("x", "y", "b")).distinct(),
                    2 * pairs.count())
-    bodies = texts.join(needs, "id").select("x", "y", "id", "text")
+    bodies = texts.join(needs, "id").select(
+        F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), "id", "text")
 
     def alike(cell: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
         sets = {i: shingles(t, size) for i, t in zip(bodies["id"], bodies["text"])}
@@ -142,7 +143,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             linked.append(100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared))
         return cell.loc[linked, ["a", "b"]]
 
-    return cells.groupBy("x", "y").cogroup(bodies.groupBy("x", "y")).applyInPandas(alike, pairs.schema)
+    return cells.groupBy("x", "y").cogroup(bodies.groupBy("cell_x", "cell_y")).applyInPandas(alike, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
