@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tripweave.functions.columns import row_hash
 from tripweave.operators import models as ml
 from tripweave.operators.neural import NeuralClassifier, initial_weights, loss_and_gradient
 from tripweave.operators.prepare import baseline_training_set, sample_rows, split_rows
@@ -68,6 +69,13 @@ def test_sample_is_bounded_subset_and_repeatable(trips):
     assert len(sample_rows(trips, 10_000).collect()) == trips.count()
 
 
+def test_sample_holds_the_lowest_hashes_of_all_rows(spark):
+    rows = spark.range(5_000).select((F.col("id") % 1_000).alias("k"))  # every row five times
+    hashes = sorted(r[0] for r in rows.select(row_hash(["k"], 7)).collect())
+    for n in (0, 1, 12, 4_000):
+        assert sorted(r[0] for r in sample_rows(rows, n).select(row_hash(["k"], 7)).collect()) == hashes[:n]
+
+
 def test_update_where_leaves_unmatched_and_null_rows(trips):
     updated = update_where(trips, "passenger_count = 0", {"passenger_count": "1"})
     assert updated.schema == trips.schema
@@ -98,11 +106,13 @@ def _numpy_loss(x, y, w1, b1, w2, b2, eps=1e-15):
     return float(np.mean(-(y * np.log(p) + (1 - y) * np.log(1 - p))))
 
 
-def test_network_gradient_matches_finite_differences(spark):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_network_gradient_matches_finite_differences(spark, partitions):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(40, 3))
     y = (x[:, 0] - x[:, 2] > 0).astype(float)
     df = spark.createDataFrame([(*map(float, row), int(t)) for row, t in zip(x, y)], ["a", "b", "c", "y"])
+    df = df.unionByName(df.limit(1).withColumn("b", F.lit(None).cast("double"))).repartition(partitions)
     weights = initial_weights(3, hidden=4, seed=1)
     n, loss, grad = loss_and_gradient(df, ["a", "b", "c"], "y", weights)
     assert n == 40

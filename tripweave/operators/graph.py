@@ -79,8 +79,13 @@ def build_graph(df: DataFrame, src_col: str, dst_col: str, vertex_type: str = "l
     return graph_from_routes(route_counts, vertex_type)
 
 
-def _small(df: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= broadcast_rows else df
+def _per_vertex(df: DataFrame, small: bool) -> DataFrame:
+    """A table with a row per vertex, ready to join to edges: broadcast if small, else stored.
+
+    A stored table is shuffled anew for the join, and adaptive execution splits the partition of a
+    hub vertex only where both sides of a join are shuffled for it.
+    """
+    return F.broadcast(df) if small else cut_lineage(df)
 
 
 def degrees(graph: Graph) -> DataFrame:
@@ -96,9 +101,7 @@ def _rank_round(ranks: DataFrame, weighted: DataFrame, reset: float, small: bool
     summed per vertex in one shuffle (with a map-side partial sum, so a hub
     with many in-edges is combined before it moves).
     """
-    sources = ranks.select(F.col("id").alias("src"), F.col("rank"))
-    if small:
-        sources = F.broadcast(sources)
+    sources = _per_vertex(ranks.select(F.col("id").alias("src"), F.col("rank")), small)
     sent = weighted.join(sources, "src").select(
         F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("inflow"),
         F.lit(None).cast("double").alias("previous"))
@@ -120,13 +123,9 @@ def _pagerank_iterate(graph: Graph, max_iter: int, tol: float | None, reset: flo
     small = n <= broadcast_rows
     pairs = graph.edges.select("src", "dst")
     out_degree = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = (pairs.join(_small(out_degree, n, broadcast_rows), "src")
+    weighted = (pairs.join(_per_vertex(out_degree, small), "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")))
-    if not small:
-        # Partition the static edge table on its join key once, so each round
-        # shuffles only the (smaller) rank table to meet it.
-        weighted = weighted.repartition("src")
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK) if small else cut_lineage(weighted)
     ranks = cut_lineage(graph.vertices.select("id", F.lit(1.0).alias("rank")))
     cached: DataFrame | None = None
     rounds = 0
@@ -198,16 +197,13 @@ def _large_star(edges: DataFrame, small: bool) -> DataFrame:
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     smallest = (both.groupBy("u").agg(F.min("v").alias("m"))
                 .select("u", F.least(F.col("u"), F.col("m")).alias("m")))
-    if small:
-        smallest = F.broadcast(smallest)
-    return (both.where(F.col("v") > F.col("u")).join(smallest, "u")
+    return (both.where(F.col("v") > F.col("u")).join(_per_vertex(smallest, small), "u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame, small: bool) -> DataFrame:
-    smallest = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    joined_to = F.broadcast(smallest) if small else smallest
-    moved = (edges.join(joined_to, "src").where(F.col("dst") != F.col("m"))
+    smallest = _per_vertex(edges.groupBy("src").agg(F.min("dst").alias("m")), small)
+    moved = (edges.join(smallest, "src").where(F.col("dst") != F.col("m"))
              .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
     own = smallest.select("src", F.col("m").alias("dst"))
     return moved.union(own).distinct()
@@ -242,11 +238,12 @@ def connected_components(graph: Graph, max_rounds: int = 500,
         rounds += 1
         if rounds > max_rounds:
             raise ConvergenceError(f"components did not converge in {max_rounds} rounds")
-        edges = cut_lineage(_small_star(_large_star(edges, small), small))
+        edges = _large_star(edges, small)
+        edges = cut_lineage(_small_star(edges if small else cut_lineage(edges), small))
     labels = edges.select(F.col("src").alias("id"), F.col("dst").alias("component")).union(
         edges.select(F.col("dst").alias("id"), F.col("dst").alias("component"))).distinct()
     vertices = graph.vertices.select("id")
-    return (vertices.join(_small(labels, n, broadcast_rows), "id", "left")
+    return (vertices.join(F.broadcast(labels) if small else labels, "id", "left")
             .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
 
 

@@ -3,10 +3,10 @@
 ``score = sigmoid(w2 . relu(W1 x + b1) + b2)`` with unscaled inputs.  Each
 training step is one Adam step on the mean binary cross-entropy over every
 training row.  The gradient of that mean is a sum over rows, so a step is a
-single Spark aggregation: the per-row terms are column expressions (no
-Python workers), each task sums its rows before the shuffle, and only the
-parameter-sized result (129 numbers for six inputs) reaches the driver,
-where the Adam update runs.  Scoring is a column expression too.
+single Spark aggregation: each task sums the terms of its rows over whole
+Arrow batches, and only the parameter-sized result (129 numbers for six
+inputs) reaches the driver, where the Adam update runs.  Scoring is a column
+expression.
 
 The gradient with respect to the logit is ``sigmoid(z) - y``, so unscaled
 fares that saturate the sigmoid still give finite gradients; the reported
@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -27,7 +28,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import clipped_log_loss, network_logit, sigmoid
+from tripweave.functions.columns import LOG_LOSS_EPS, clipped_log_loss, network_logit, sigmoid
 from tripweave.operators.models import spread
 
 HIDDEN = 16
@@ -85,42 +86,33 @@ def loss_and_gradient(df: DataFrame, columns: Sequence[str], label_col: str,
     """Row count, mean clipped log loss and mean gradient (flattened like the weights), in one pass.
 
     The gradient is that of the exact cross-entropy; the reported loss clips
-    scores 1e-15 from 0 and 1.
+    scores 1e-15 from 0 and 1.  Rows with a NULL input or label are left out.
     """
-    hidden, n_in = weights.w1.shape
-    x = _inputs(columns)
-    pre = []
-    for j in range(hidden):
-        a = F.lit(float(weights.b1[j]))
-        for i in range(n_in):
-            a = a + F.lit(float(weights.w1[j, i])) * x[i]
-        pre.append(a.alias(f"a{j}"))
-    layer = df.select(*[xi.alias(f"x{i}") for i, xi in enumerate(x)],
-                      F.col(label_col).cast("double").alias("y"), *pre)
-    z = F.lit(float(weights.b2))
-    for j in range(hidden):
-        z = z + F.lit(float(weights.w2[j])) * F.greatest(F.col(f"a{j}"), F.lit(0.0))
-    out = layer.select("*", z.alias("z"))
-    d = sigmoid(F.col("z")) - F.col("y")
-    terms = []
-    for j in range(hidden):
-        gate = F.when(F.col(f"a{j}") > 0, d * F.lit(float(weights.w2[j]))).otherwise(F.lit(0.0))
-        for i in range(n_in):
-            terms.append(F.sum(gate * F.col(f"x{i}")).alias(f"gw1_{j}_{i}"))
-    for j in range(hidden):
-        gate = F.when(F.col(f"a{j}") > 0, d * F.lit(float(weights.w2[j]))).otherwise(F.lit(0.0))
-        terms.append(F.sum(gate).alias(f"gb1_{j}"))
-    for j in range(hidden):
-        terms.append(F.sum(d * F.greatest(F.col(f"a{j}"), F.lit(0.0))).alias(f"gw2_{j}"))
-    terms.append(F.sum(d).alias("gb2"))
-    terms.append(F.sum(clipped_log_loss(F.col("y"), sigmoid(F.col("z")))).alias("clipped_loss"))
-    terms.append(F.count(F.lit(1)).alias("n"))
-    row = out.agg(*terms).first()
-    n = int(row["n"])
+    w1, b1, w2, b2 = weights.w1, weights.b1, weights.w2, weights.b2
+
+    def task_sums(batches):
+        total = np.zeros(weights.size + 2)
+        for batch in batches:
+            *inputs, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            x = np.column_stack(inputs)
+            hidden = np.maximum(np.einsum("ni,ji->nj", x, w1) + b1, 0.0)
+            with np.errstate(over="ignore"):
+                p = 1.0 / (1.0 + np.exp(-(np.einsum("nj,j->n", hidden, w2) + b2)))
+            error = p - y
+            back = np.where(hidden > 0, error[:, None] * w2, 0.0)
+            q = np.clip(p, LOG_LOSS_EPS, 1.0 - LOG_LOSS_EPS)
+            loss = -(y * np.log(q) + (1.0 - y) * np.log(1.0 - q))
+            total += np.concatenate([np.einsum("nj,ni->ji", back, x).ravel(), back.sum(axis=0),
+                                     np.einsum("nj,n->j", hidden, error), [error.sum(), loss.sum(), len(y)]])
+        yield pa.RecordBatch.from_pydict({"position": np.arange(len(total)), "total": total})
+
+    rows = df.select(*_inputs(columns), F.col(label_col).cast("double")).toDF(
+        *(f"c{i}" for i in range(len(columns) + 1))).dropna()
+    sums = rows.mapInArrow(task_sums, "position long, total double").groupBy("position").agg(F.sum("total").alias("total"))
+    *grad, loss, n = (r["total"] for r in sums.orderBy("position").collect())
     if n == 0:
         raise ValueError("cannot train the network on an empty table")
-    grad = np.array([row[k] for k in range(weights.size)], dtype=float) / n
-    return n, float(row["clipped_loss"]) / n, grad
+    return int(n), loss / n, np.array(grad) / n
 
 
 def mean_clipped_loss(df: DataFrame, columns: Sequence[str], label_col: str,

@@ -63,12 +63,20 @@ def sample_rows(df: DataFrame, n: int, seed: int = 7) -> DataFrame:
     """At most ``n`` rows chosen by a seeded hash of their values.
 
     The choice depends only on row values and the seed, so the same files give
-    the same rows on any partitioning.  Each task keeps its own top ``n`` before
-    the merge, so no task ever holds more than ``n`` rows of the result.
+    the same rows on any partitioning.  Only rows with hashes low enough to be
+    chosen are sorted: about twice ``n``, however many rows or files there are.
     """
-    order = [row_hash(df.columns, seed)] + [F.col(c).asc_nulls_first() for c in df.columns
+    chosen_by = row_hash(df.columns, seed)
+    share = 2 * n / max(df.count(), 1)
+    low = df
+    while share < 1:
+        low = df.where(chosen_by <= F.lit(int(share * 2**64) - 2**63))
+        if low.count() >= n:
+            break
+        low, share = df, 4 * share
+    order = [chosen_by] + [F.col(c).asc_nulls_first() for c in df.columns
                                             if _orderable(df, c)]
-    return df.orderBy(*order).limit(n)
+    return low.orderBy(*order).limit(n)
 
 
 def _orderable(df: DataFrame, column: str) -> bool:
