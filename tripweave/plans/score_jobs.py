@@ -102,11 +102,8 @@ FROM u GROUP BY run_name"""
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: model, feature set, size, positives, log loss, AUC and accuracy."""
-    usable = scored_rows(spark, tables_dir)
-    runs = usable.groupBy("run_name").agg(F.max("model").alias("model"),
-                                          F.max("feature_set").alias("feature_set"))
-    metrics = ev.binary_metrics(usable, RUN)
-    return runs.join(metrics, "run_name").select(
+    metrics = ev.binary_metrics(scored_rows(spark, tables_dir), RUN, carried=["model", "feature_set"])
+    return metrics.select(
         "run_name", "model", "feature_set", "n", "positives", "log_loss", "auc", "accuracy")
 
 
