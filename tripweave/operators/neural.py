@@ -88,10 +88,10 @@ def loss_and_gradient(df: DataFrame, columns: Sequence[str], label_col: str,
     The gradient is that of the exact cross-entropy; the reported loss clips
     scores 1e-15 from 0 and 1.  Rows with a NULL input or label are left out.
     """
-    w1, b1, w2, b2 = weights.w1, weights.b1, weights.w2, weights.b2
+    w1, b1, w2, b2, size = weights.w1, weights.b1, weights.w2, weights.b2, weights.size
 
     def task_sums(batches):
-        total = np.zeros(weights.size + 2)
+        total = np.zeros(size + 2)
         for batch in batches:
             *inputs, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             x = np.column_stack(inputs)
