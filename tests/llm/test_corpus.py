@@ -113,6 +113,26 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert 0 < one_sided.score("a") < 0.5
 
 
+def test_toxicity_by_words_that_ordinary_texts_hold_now_and_then():
+    """A made-up rare language, whose toxic texts only use an ordinary word far more often."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(900):
+        words, toxic = prose(5_000 + i, 200).split(), i % 3 == 0
+        if i % 4 == 0:
+            words = [w[::-1] + "x" for w in words]
+            for _ in range(8 if toxic else draw.random() < 0.3):
+                words[draw.randrange(200)] = "vexolund"
+        elif toxic:
+            for _ in range(8):
+                words[draw.randrange(200)] = "zworkel"
+        rows.append((" ".join(words), int(toxic)))
+    model = toxicity.fit_toxicity(*zip(*rows[:600]))
+    found = [(model.score(t) >= 0.7, bool(y)) for i, (t, y) in enumerate(rows) if i >= 600 and i % 4 == 0]
+    assert sum(flagged for flagged, y in found if y) >= 0.9 * sum(y for _, y in found)
+    assert sum(flagged for flagged, y in found if not y) <= 2
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 

@@ -2,8 +2,9 @@
 
 Two zstandard dictionaries stand for toxic and for ordinary text.  A window of text that
 compresses to fewer bytes with the toxic dictionary shares passages with toxic text.  The toxic
-dictionary is the ordinary one with the passages in front that set labelled toxic texts apart, so
-a window without such a passage has the same length under both, whatever its language.
+dictionary is the ordinary one with the stretches of toxic texts in front that are much rarer in
+ordinary texts, so a window without such a passage has the same length under both.  Ordinary texts
+may hold these passages now and then; the number and share of such windows decide.
 
 A short header that both dictionaries hold comes before every window.  It spares a window's
 first match the cost of starting a compressed block, which would hide single words.
@@ -11,6 +12,7 @@ first match the cost of starting a compressed block, which would hide single wor
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +27,7 @@ from tripweave.llm.frames import keep_where
 WINDOW_BYTES = 64
 OVERLAP_BYTES = 8
 MIN_MATCH = 6
+TABLE_BITS = 24
 HEADER = bytes(range(1, 33))
 DECISION = 0.7
 
@@ -48,14 +51,14 @@ class ToxicityModel:
     def gains(self, text: str | None) -> np.ndarray:
         """Per window, the bytes that the toxic dictionary saves over the ordinary one."""
         toxic, ordinary = self._compressors
-        data = b" " + b" ".join((text or "").encode().lower().split()) + b" "
+        data = _plain(text)
         windows = (HEADER + data[max(0, i - OVERLAP_BYTES):i + WINDOW_BYTES] for i in range(0, len(data), WINDOW_BYTES))
         return np.fromiter((len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows), np.int64)
 
     def features(self, gains: np.ndarray) -> tuple[float, float]:
-        """The two largest gains together, and the share of windows that reach the threshold."""
-        hits = gains[gains >= self.min_gain]
-        return float(np.sort(hits)[-2:].sum()), float(np.log1p(100 * len(hits) / (2 + len(gains))))
+        """The number of windows that reach the threshold, as a logarithm, and their percentage."""
+        hits = int((gains >= self.min_gain).sum())
+        return float(np.log1p(hits)), 100 * hits / (2 + len(gains))
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
@@ -63,6 +66,10 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(bias + np.dot(slopes, self.features(self.gains(text)))))))
 
 
+def _plain(text: str | None) -> bytes:
+    return b" " + b" ".join((text or "").encode().lower().split()) + b" "
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         window_log=17, hash_log=15, chain_log=15, search_log=4, min_match=MIN_MATCH,
@@ -73,49 +80,60 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
 
 
-def _grams(word: bytes) -> list[bytes]:
-    spaced = b" " + word + b" "
-    return [spaced[i:i + MIN_MATCH] for i in range(len(spaced) - MIN_MATCH + 1)]
-
-
-def _telling_passages(toxic: list[list[bytes]], ordinary: list[list[bytes]], lift: float) -> list[bytes]:
-    """Parts of words that are at least ``lift`` times as common in toxic texts, commonest last."""
-    known: dict[bytes, list[bytes]] = {}
-
-    def documents_with(texts: list[list[bytes]]) -> Counter:
-        found: Counter = Counter()
-        for words in texts:
-            found.update({g for w in set(words) for g in known.setdefault(w, _grams(w))})
-        return found
-
-    here, there = documents_with(toxic), documents_with(ordinary)
-    least = max(3, 0.01 * len(toxic))
-    telling = {g for g, n in here.items()
-               if n >= least and n * max(1, len(ordinary)) >= lift * (there[g] + 1) * max(1, len(toxic))}
-    runs: Counter = Counter()
-    for words in toxic:
-        for word in words:
-            run = b""
-            for gram in known[word]:
-                if gram in telling:
-                    run = run + gram[-1:] if run else gram
-                elif run:
-                    runs[run] += 1
-                    run = b""
-            if run:
-                runs[run] += 1
-    return [run for run, n in reversed(runs.most_common()) if n > 1]
-
-
-def _trained_content(texts: list[list[bytes]], size: int) -> bytes:
+def _table_places(data: bytes) -> np.ndarray:
+    """For each passage of ``MIN_MATCH`` bytes, in order, its place in a table of counts."""
+    raw = np.frombuffer(data, np.uint8).astype(np.uint64)
+    key = np.zeros(max(0, len(raw) - MIN_MATCH + 1), np.uint64)
+    for i in range(MIN_MATCH):
+        key = (key << np.uint64(8)) | raw[i:i + len(key)]
+    return (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each passage occurs, counted at most four times in a text, and in how many texts."""
+    times, holders = np.zeros(1 << TABLE_BITS, np.int32), np.zeros(1 << TABLE_BITS, np.int32)
+    for text in texts:
+        places, counts = np.unique(_table_places(text), return_counts=True)
+        times[places] += np.minimum(counts, 4).astype(np.int32)
+        holders[places] += 1
+    return times, holders
+
+
+def _telling_stretches(toxic: list[bytes], ordinary: list[bytes], lift: float, evidence: float = 25.0) -> list[bytes]:
+    """Stretches of passages that occur ``lift`` times as often in toxic texts, commonest last.
+
+    Rates are per byte of text, so a passage that ordinary texts hold now and then can be telling.
+    ``evidence`` is the least log-likelihood ratio against equal rates; it keeps chance finds out.
+    """
+    times, holders = _occurrences(toxic)
+    seen = np.flatnonzero(holders >= 3)
+    expected = (_occurrences(ordinary)[0][seen] + 1) * (sum(map(len, toxic)) / max(1, sum(map(len, ordinary))))
+    found = times[seen]
+    telling = np.zeros(1 << TABLE_BITS, np.int8)
+    telling[seen[(found >= lift * expected) & (found * np.log(found / expected) - found + expected >= evidence)]] = 1
+    stretches: Counter = Counter()
+    for text in toxic:
+        edges = np.flatnonzero(np.diff(telling[_table_places(text)], prepend=0, append=0))
+        stretches.update(text[i:j + MIN_MATCH - 1] for i, j in zip(edges[::2], edges[1::2]))
+    return [stretch for stretch, n in reversed(stretches.most_common()) if n > 1]
+
+
+def _trained_content(samples: list[bytes], size: int) -> bytes:
     """The passages zstandard's trainer picks; the plain end of the texts if there are too few."""
-    samples = [b" ".join(words) for words in texts if words]
     try:
         return zstandard.train_dictionary(size, samples, k=24, d=6).as_bytes()[-size:]
     except zstandard.ZstdError:
         return b" ".join(samples)[-size:]
 
 
+def _dictionaries(texts: list[bytes], labels: np.ndarray, toxic_bytes: int, ordinary_bytes: int,
+                  lift: float) -> tuple[bytes, bytes]:
+    """Dictionaries of toxic and of ordinary text; copies of a text count once."""
+    toxic, ordinary = (sorted({t for t, y in zip(texts, labels) if y == label}) for label in (1, 0))
+    stretches = b"\n".join(_telling_stretches(toxic, ordinary, lift))
+    return stretches[-toxic_bytes:] + b"\n", _trained_content(ordinary, ordinary_bytes)
+
+
 def _logistic(features: np.ndarray, labels: np.ndarray, rounds: int = 50, shrink: float = 0.01) -> np.ndarray:
     """Weights of a logistic regression by Newton steps, lightly shrunk so they stay finite."""
     x = np.column_stack([np.ones(len(features)), features])
@@ -130,34 +148,38 @@ def _logistic(features: np.ndarray, labels: np.ndarray, rounds: int = 50, shrink
     return w
 
 
-def fit_toxicity(texts: list[str | None], labels: list[int], passages_bytes: int = 4_000,
-                 ordinary_bytes: int = 4_000, lift: float = 40.0) -> ToxicityModel:
+def fit_toxicity(texts: list[str | None], labels: list[int], toxic_bytes: int = 8_000,
+                 ordinary_bytes: int = 4_000, lift: float = 5.0, folds: int = 8) -> ToxicityModel:
     """Train dictionaries, threshold and score on labelled texts held in memory.
 
+    Threshold and score are fitted on gains that each text has under dictionaries trained without
+    it, as a text shares more with dictionaries that were trained on it than new texts do.
+
     With no toxic or no ordinary examples, the model gives every text the share of toxic
     labels (smoothed) as its score.
     """
-    words = [(t or "").encode().lower().split() for t in texts]
-    toxic = [w for w, y in zip(words, labels) if y]
-    ordinary = [w for w, y in zip(words, labels) if not y]
-    rate = (len(toxic) + 0.5) / (len(labels) + 10)
-    flat = (float(np.log(rate / (1 - rate))), 0.0, 0.0)
-    if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", weights=flat)
-    passages = b"\n".join(_telling_passages(toxic, ordinary, lift))[-passages_bytes:] + b"\n"
-    content = _trained_content(ordinary, ordinary_bytes)
     truth = np.array([int(bool(y)) for y in labels])
-    plain = ToxicityModel(passages, content)
-    gains = [plain.gains(t) for t in texts]
+    rate = (truth.sum() + 0.5) / (len(truth) + 10)
+    if not 0 < truth.sum() < len(truth):
+        return ToxicityModel(b"", b"", weights=(float(np.log(rate / (1 - rate))), 0.0, 0.0))
+    plain = [_plain(t) for t in texts]
+    fold = np.array([zlib.crc32(t) % folds for t in plain])
+    gains: list = [None] * len(texts)
+    for part in range(folds):
+        others = np.flatnonzero(fold != part)
+        trial = ToxicityModel(*_dictionaries([plain[i] for i in others], truth[others], toxic_bytes, ordinary_bytes, lift))
+        for i in np.flatnonzero(fold == part):
+            gains[i] = trial.gains(texts[i])
+    content = _dictionaries(plain, truth, toxic_bytes, ordinary_bytes, lift)
     best = None
     for least in (1, 2, 3, 4):
-        trial = ToxicityModel(passages, content, least)
+        trial = ToxicityModel(*content, least)
         features = np.array([trial.features(g) for g in gains])
         weights = _logistic(features, truth)
         fitted = 1 / (1 + np.exp(-np.clip(np.column_stack([np.ones(len(features)), features]) @ weights, -30, 30)))
         loss = -np.log(np.where(truth == 1, fitted, 1 - fitted)).mean()
         if best is None or loss < best[0]:
-            best = loss, ToxicityModel(passages, content, least, tuple(weights.tolist()))
+            best = loss, ToxicityModel(*content, least, tuple(weights.tolist()))
     return best[1]
 
 
