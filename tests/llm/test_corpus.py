@@ -180,6 +180,20 @@ def test_pieces_are_the_best_path_and_decode_exactly(spark):
         assert coder.decode(coder.encode(text)) == text
 
 
+def test_pieces_of_a_bpe_model_are_those_of_sentencepiece():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    coder = sentence_pieces.PieceCoder(sentence_pieces.PieceVocabulary.from_model(path))
+    draw = random.Random(6)
+    letters = "".join(draw.choice("etaoinshrdlu") for _ in range(5_000))
+    for text in ("understanding und Verständnis", "  a  b\n\tc ", "日本 é 😀x", "a" * 3_000, letters, prose(7, 2_000)):
+        ids = coder.encode(text)
+        assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == model.encode(text)
+        assert coder.decode(ids) == text
+
+
 def test_main_text_of_a_page_unlike_the_labelled_ones(spark):
     labelled = [(f"<html><body><nav><a href=x>Home</a></nav><article><p>{prose(i, 30)}</p></article></body></html>",
                  prose(i, 30)) for i in range(10)]
