@@ -66,6 +66,11 @@ def test_repeated_rows_leave_one(docs):
     assert kept.groupBy("doc_id").count().filter("count > 1").isEmpty()
 
 
+def test_a_copy_does_not_take_another_text_of_its_id_along(spark):
+    rows = spark.createDataFrame([(3, "A"), (5, "A"), (5, "B")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(rows).collect())) == [(3, "A"), (5, "B")]
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     sets = {i: near_dedup.shingles(t, 2) for i, t in texts.items()}
     parent = {i: i for i in sets}

@@ -54,13 +54,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one row for each distinct text; columns unchanged.
 
-    Only the ids of dropped rows travel to the documents.  Rows that repeat an id with equal
-    texts are reduced to one row; rows that share an id but not the text are kept apart by it.
+    Only ids and digests of dropped rows travel to the documents.  Rows that repeat an id with
+    equal texts are reduced to one row; rows that share an id but not the text are kept apart by it.
     """
     found = exact_duplicates(docs, id_col, text_col)
     dropped = settled(found.filter(F.col("group_size") > 1).select(
-        F.col(id_col).alias("gone_id"), "keep_id").filter(F.col("gone_id") != F.col("keep_id")).select("gone_id").distinct())
-    kept = docs.join(dropped, docs[id_col] == dropped["gone_id"], "left_anti")
+        F.col(id_col).alias("gone_id"), "keep_id", F.col("text_sha256").alias("gone_sha")).filter(
+            F.col("gone_id") != F.col("keep_id")).select("gone_id", "gone_sha").distinct())
+    kept = docs.join(dropped, (docs[id_col] == dropped["gone_id"])
+                     & (F.sha2(normalised(docs[text_col]), 256) == dropped["gone_sha"]), "left_anti")
     again = settled(docs.groupBy(F.col(id_col).alias("again_id")).count().filter("count > 1").select("again_id"))
     if again.isEmpty():
         return kept
