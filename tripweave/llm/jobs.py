@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripweave.llm import (exact_dedup, main_text, near_dedup, packing, quality_rules, sentence_pieces, sharding,
-                           toxicity, url_reputation)
+                           simhash_dedup, toxicity, url_reputation)
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -61,6 +61,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=2)
 
 
+def documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group it forms with close ones."""
+    return simhash_dedup.simhash_duplicates(read(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return quality_rules.quality_verdicts(read(spark, tables_dir, "documents"))
