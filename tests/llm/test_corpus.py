@@ -71,8 +71,14 @@ def test_a_copy_does_not_take_another_text_of_its_id_along(spark):
     assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(rows).collect())) == [(3, "A"), (5, "B")]
 
 
-def test_near_duplicates_match_brute_force(docs, texts):
-    sets = {i: near_dedup.shingles(t, 2) for i, t in texts.items()}
+def word_runs(text: str | None, size: int) -> set[tuple[bytes, ...]]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i:i + size]) for i in range(max(min(1, len(words)), len(words) - size + 1))}
+
+
+def near_groups(texts: dict[int, str | None], size: int) -> dict[int, tuple]:
+    """What near_duplicates returns for each id, by comparing every pair."""
+    sets = {i: word_runs(t, size) for i, t in texts.items()}
     parent = {i: i for i in sets}
 
     def root(i):
@@ -83,9 +89,34 @@ def test_near_duplicates_match_brute_force(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+
+
+def test_near_duplicates_match_brute_force(docs, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
              for r in near_dedup.near_duplicates(docs, shingle_words=2).collect()}
-    assert found == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+    assert found == near_groups(texts, 2)
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_every_link_of_a_large_group_of_edited_copies_is_found(spark, size):
+    """Copies of two related texts with up to 40 changed words; some are similar to each other only."""
+    draw = random.Random(size)
+    bases = [prose(1, 150).split(), prose(1, 120).split() + prose(2, 30).split()]
+    made = {}
+    for i in range(300):
+        if i % 3 == 2:
+            words = made[i - 1].split()
+            words[draw.randrange(len(words))] = f"late{i}"
+        else:
+            words = list(bases[draw.random() < 0.3])
+            for at in draw.sample(range(150), draw.choice([1, 3, 6, 12, 20, 40]) if i else 40):
+                words[at] = f"new{draw.randrange(200)}"
+        made[i] = " ".join(words)
+    want = near_groups(made, size)
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string"), shingle_words=size)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == want
+    assert 20 < len({component for _, component, _ in want.values()}) < 200
 
 
 def test_components_of_a_long_chain(spark):

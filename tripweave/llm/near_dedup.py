@@ -5,10 +5,11 @@ documents that agree on a whole band of minima share a bucket.  Equal sets are c
 copies cost nothing later.
 
 A bucket may hold a third of all documents, so pairs are never listed within it.  Each member is
-compared with one centre.  Verified links merge components, and a bucket whose members lie in one
-component is finished.  After a few rounds only strays are left in unfinished buckets, and these
-are compared with every member outside their component, so no link is lost.  One bit of every
-minimum gives a first estimate that rules out unlike pairs; the full shingle sets decide the rest.
+compared with the bucket's centre, the text that meets the most others.  This links most of what
+belongs together.  Texts left outside their centre's component are then looked up by how they
+differ from the centre: two similar texts must share more than half of the differences of either
+one, so they also share one of its rarest.  Few texts share a rare difference, however large the
+group is, and no link is lost.
 """
 
 from __future__ import annotations
@@ -18,33 +19,26 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tripweave.llm.frames import lookup, settled
 from tripweave.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-BANDS, BAND_ROWS = 40, 5
+#: A pair of similarity 0.8 shares no bucket with a chance of 7 in a million.
+BANDS, BAND_ROWS = 30, 5
 SKETCH_BITS = 192
 #: Of 192 one-bit minima, two sets with similarity 0.8 agree on 173 on average, with a deviation of 4.
 LEAST_EQUAL_BITS = 148
-CENTRE_ROUNDS = 2
-#: Texts that share a row or a column of the grid in which pairs are checked.
+#: Texts that share a row or a column of the grid in which pairs are compared.
 CELL_TEXTS = 2_000
 
 _FEATURES = "n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"
 
 
-def shingles(text: str | None, size: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
-    """Distinct runs of ``size`` lower-cased words; all words as one run if there are fewer."""
-    words = (text or "").encode().lower().split()
-    if 0 < len(words) < size:
-        return {tuple(words)}
-    return set(zip(*(words[i:] for i in range(size))))
-
-
-def _shingle_hashes(text: str | None, size: int) -> np.ndarray:
+def shingle_hashes(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the runs of ``size`` lower-cased words; of all words as one run if there are fewer."""
     words = (text or "").encode().lower().split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = max(min(1, len(words)), len(words) - size + 1)
@@ -72,14 +66,14 @@ def _minima(hashes: np.ndarray, count: int, block: int = 1024) -> np.ndarray:
 
 
 def _features(text: str | None, size: int) -> tuple:
-    hashes = _shingle_hashes(text, size)
+    hashes = shingle_hashes(text, size)
     if not len(hashes):
         return 0, 0, 0, [], []
-    minima = _minima(hashes, BANDS * BAND_ROWS)
+    minima = _minima(hashes, max(SKETCH_BITS, BANDS * BAND_ROWS))
     digest = xxhash.xxh3_128_digest(hashes.tobytes())
     high, low = np.frombuffer(digest, np.int64)
     bits = np.packbits((minima[:SKETCH_BITS] * np.uint32(0x9E3779B1) >> 31).astype(np.uint8)).view(np.int64)
-    rows = minima.reshape(BANDS, BAND_ROWS)
+    rows = minima[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
     bands = [xxhash.xxh64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(rows)]
     return len(hashes), int(high), int(low), bits.tolist(), bands
 
@@ -119,38 +113,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` % alike.
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which members of the sorted set ``a`` the sorted set ``b`` holds, too."""
+    return b[np.searchsorted(b, a).clip(max=len(b) - 1)] == a
 
-    Documents are dealt to the rows and columns of a grid, and each pair is checked in its cell.
-    A text goes once to each cell that needs it, however many partners it has there, so neither
-    texts nor shingle sets are repeated for each pair.
+
+def _compared(pairs: DataFrame, sets: DataFrame, with_differences: bool = False) -> DataFrame:
+    """The ``pairs`` (a, b) with ``linked``: whether their full shingle sets are similar.
+
+    Documents are dealt to the rows and columns of a grid, and each pair is compared in its cell.
+    A set goes once to each cell that needs it, however many partners it has there.
+    ``with_differences`` adds the shingles that only one of the two holds, and how many of the
+    rarest of them to look up: a text that is similar to ``a`` but not to ``b`` holds one of these.
     """
-    pairs = cut_lineage(pairs)
+    pairs = cut_lineage(pairs.select("a", "b"))
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().count()
     sides = 1 + wanted // CELL_TEXTS
     cells = pairs.select(F.pmod(F.xxhash64("a"), F.lit(sides)).alias("x"), F.pmod(F.xxhash64("b"), F.lit(sides)).alias("y"), "a", "b")
     needs = lookup(cells.select("x", "y", F.col("a").alias("id")).union(cells.select("x", "y", "b")).distinct(),
                    2 * pairs.count())
-    bodies = texts.join(needs, "id").select(
-        F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), "id", "text")
-
-    def alike(cell: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
-        sets = {i: shingles(t, size) for i, t in zip(bodies["id"], bodies["text"])}
-        linked = []
-        for a, b in zip(cell["a"], cell["b"]):
-            shared = len(sets[a] & sets[b])
-            linked.append(100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared))
-        return cell.loc[linked, ["a", "b"]]
-
-    return cells.groupBy("x", "y").cogroup(bodies.groupBy("cell_x", "cell_y")).applyInPandas(alike, pairs.schema)
+    bodies = sets.join(needs, "id").select(F.col("x").alias("cell_x"), F.col("y").alias("cell_y"), "id", "shingles")
+
+    def compare(cell: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
+        held = {i: np.frombuffer(s, np.uint64) for i, s in zip(bodies["id"], bodies["shingles"])}
+        rows = []
+        for i, j in zip(cell["a"], cell["b"]):
+            a, b = held[i], held[j]
+            common = _shared(a, b)
+            n = int(common.sum())
+            row = [i, j, 100 * n >= SIMILAR_PERCENT * (len(a) + len(b) - n)]
+            if with_differences:
+                apart = np.concatenate([a[~common], b[~_shared(b, a)]])
+                # with similarity 0.8, two sets differ in at most a ninth of their joint sizes
+                least_common = (9 * len(apart) + len(b) - len(a)) // 18 + 1
+                row += [apart.view(np.int64), len(apart) - least_common + 1]
+            rows.append(row)
+        return pd.DataFrame(rows, columns=names)
+
+    names = ["a", "b", "linked", *(["differences", "rarest"] if with_differences else [])]
+    kind = pairs.schema["a"].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, linked boolean" + ", differences array<long>, rarest long" * with_differences
+    return cells.groupBy("x", "y").cogroup(bodies.groupBy("cell_x", "cell_y")).applyInPandas(compare, schema)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per input row: the id, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two documents are linked if they share at least ``percent`` % of their joint shingles;
+    Two documents are linked if they share at least 80 % of their joint shingles;
     ``component_id`` is the smallest id that links lead to, and the document with that id is
     kept.  Null texts and texts without a word are linked with nothing.  Rows that repeat an id
     give one result each; for links, one of their texts stands for the id.  An empty table gives
@@ -168,54 +178,99 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sketches = rows.filter("n_shingles > 0").join(shared, key, "left").filter("rep is null or rep = id")
     banded = sketches.select("id", "n_shingles", "sketch", F.explode("bands").alias("bucket"))
-    crowded = settled(banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                      .filter("low != high").select("bucket"))
-    buckets = cut_lineage(banded.join(crowded, "bucket", "left_semi"))
+    crowded = settled(banded.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1"))
+    meets = F.sum("texts").over(Window.partitionBy("id"))
+    buckets = cut_lineage(banded.join(crowded, "bucket").withColumn("meets", meets))
 
-    components = _linked_components(buckets, texts, shingle_words, percent).withColumnRenamed("id", "rep")
+    met = settled(buckets.select("id").distinct())
+    sets = cut_lineage(texts.join(met, "id", "left_semi").select("id", _shingle_set(F.col("text"), shingle_words).alias("shingles")))
+    components = _linked_components(buckets, sets).withColumnRenamed("id", "rep")
     return members.join(components, "rep", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "rep").alias("component_id"),
         (F.col("id") == F.coalesce("component", "rep")).alias("kept"))
 
 
-def _linked_components(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, component) of all documents that some similar member of their buckets links to others."""
-    links = parts = None
-    open_rows = buckets.withColumn("component", F.col("id"))
-    for turn in range(CENTRE_ROUNDS + 1):
-        rows = open_rows.count()
-        # the smallest id first: it tends to be everyone's original; then any member, another in each bucket
-        order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "id")
-        centres = lookup(open_rows.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("order"), F.col("id").alias("b"), F.col("component").alias("of"),
-                           F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))).alias("c"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select(
-                "bucket", "c.*"), rows, broadcast_rows=500_000)
-        strays = open_rows.join(centres, "bucket").filter("component != of")
-        if turn == CENTRE_ROUNDS:  # the few left over meet every member outside their component
-            others = open_rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("of"),
-                                      F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
-            strays = strays.select(*open_rows.columns).join(others, "bucket").filter("component != of")
-        equal_bits = SKETCH_BITS - sum(
-            (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-        pairs = strays.filter(
-            (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
-            & (equal_bits >= LEAST_EQUAL_BITS)).select(F.col("id").alias("a"), "b").distinct()
-        new = cut_lineage(_similar(pairs, texts, size, percent))
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            parts = lookup(cut_lineage(connected_components(links).withColumnRenamed("node", "id")), 2 * links.count())
-            open_rows = buckets.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return parts
+def _shingle_set(text: F.Column, size: int) -> F.Column:
+    @F.pandas_udf("binary")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_hashes(t, size).tobytes() for t in texts], dtype=object)
+
+    return hashes(text)
+
+
+def _components_of(links: DataFrame) -> DataFrame:
+    return lookup(cut_lineage(connected_components(links).withColumnRenamed("node", "id")), 2 * links.count())
+
+
+def _linked_components(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, component) of all documents that some similar text leads to others.
+
+    ``buckets`` has a row for each text and bucket (id, n_shingles, sketch, bucket, meets), ``sets``
+    the shingles of each text.
+    """
+    links = cut_lineage(_compared(_centre_pairs(buckets), sets).filter("linked").select("a", "b"))
+    more = _links_outside(buckets.join(_components_of(links), "id", "left").withColumn("component", F.coalesce("component", "id")), sets)
+    return _components_of(links.unionByName(more))
+
+
+def _first(*columns: str) -> F.Column:
+    """Of a group's texts, the one that meets the most others (of these, the smallest id)."""
+    return F.min(F.struct((-F.col("meets")).alias("order"), F.col("id").alias("b"), *columns))
+
+
+def _alike_in_size(n: str, n_b: str) -> F.Column:
+    return 100 * F.least(n, n_b) >= SIMILAR_PERCENT * F.greatest(n, n_b)
+
+
+def _centre_pairs(buckets: DataFrame) -> DataFrame:
+    """Every text with the centres of its buckets, unless their sketches already tell them apart."""
+    centres = lookup(buckets.groupBy("bucket").agg(_first(
+        F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b")).alias("c")).select("bucket", "c.*"),
+        buckets.count(), broadcast_rows=500_000)
+    equal_bits = SKETCH_BITS - sum(
+        (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return buckets.join(centres, "bucket").filter(
+        (F.col("id") != F.col("b")) & _alike_in_size("n_shingles", "n_b") & (equal_bits >= LEAST_EQUAL_BITS)).select(
+        F.col("id").alias("a"), "b").distinct()
+
+
+def _links_outside(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between texts that share a bucket but are not yet in one ``component``.
+
+    All buckets whose centres lie in one component take its centre in place of their own, so a text
+    is compared with few centres.
+    """
+    centres = buckets.groupBy("bucket").agg(
+        _first("component").alias("c"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("texts")).filter("low != high and texts > 2").select("bucket", F.col("c.component").alias("of"))
+    heads = buckets.groupBy(F.col("component").alias("of")).agg(_first().alias("c")).select("of", F.col("c.b").alias("b"))
+    centres = settled(centres.join(heads, "of"), broadcast_rows=500_000)
+    around = cut_lineage(buckets.join(centres, "bucket").filter("id != b").select(
+        F.col("id").alias("a"), "b", "n_shingles", "component", (F.col("component") != F.col("of")).alias("outside")).distinct())
+    compared = cut_lineage(_compared(around, sets, with_differences=True).join(around, ["a", "b"]))
+
+    entries = compared.select("a", "b", "n_shingles", "component", F.expr("outside and not linked").alias("outside"), "rarest",
+                              F.explode("differences").alias("shingle"))
+    held = entries.groupBy("b", "shingle").agg(
+        F.count("*").alias("texts"), (F.max("outside") & (F.min("component") != F.max("component"))).alias("joins"))
+    nth = F.row_number().over(Window.partitionBy("a", "b").orderBy("texts", "shingle"))
+    ranked = cut_lineage(entries.join(held, ["b", "shingle"]).withColumn("nth", nth).filter("joins and (outside or nth <= rarest)"))
+    strays = ranked.filter("outside").select("b", "shingle", F.col("a").alias("stray"), F.col("n_shingles").alias("n_b"),
+                                             F.col("component").alias("of"))
+    pairs = ranked.filter("nth <= rarest").join(strays, ["b", "shingle"]).filter(
+        (F.col("component") != F.col("of")) & _alike_in_size("n_shingles", "n_b")).select(
+        F.least("a", "stray").alias("a"), F.greatest("a", "stray").alias("b")).distinct()
+    return cut_lineage(_compared(pairs, sets).filter("linked").select("a", "b").unionByName(
+        compared.filter("linked and outside").select("a", "b")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+                         shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents with one of each group of near-duplicates; columns unchanged.
 
     Only ids of dropped documents travel to the documents, and their texts are not shuffled
     while the ids fit a checked broadcast.
     """
-    dropped = settled(near_duplicates(docs, id_col, text_col, shingle_words, percent)
+    dropped = settled(near_duplicates(docs, id_col, text_col, shingle_words)
                       .filter(~F.col("kept")).select(F.col(id_col).alias("gone_id")).distinct())
     return docs.join(dropped, docs[id_col] == dropped["gone_id"], "left_anti")
