@@ -127,25 +127,16 @@ def boosting_curve(model: GBTClassificationModel, df: DataFrame, features_col: s
 
     The margin after ``k`` trees is the weighted sum of their predictions and
     the probability of 1 is ``1 / (1 + exp(-2 * margin))``, as the boosted
-    model scores.  Each row's running margins form one array, exploded to one
-    (step, loss) pair per tree and averaged per step, all in one pass over
-    ``df``; the per-step partial sums are combined inside each task.
+    model scores.  Every row keeps a running margin, and one aggregation
+    averages the losses of all steps in one pass over ``df``.
     """
-    scored = df.select(features_col, F.col(label_col).cast("double").alias("__y"))
-    tree_cols = []
-    for k, tree in enumerate(model.trees):
-        name = f"__tree{k}"
-        tree_cols.append(name)
-        tree = tree.copy()
-        tree.setFeaturesCol(features_col)
-        tree.setPredictionCol(name)
-        scored = tree.transform(scored)
-    weights = model.treeWeights
-    steps = F.array(*[F.lit(float(weights[k])) * F.col(name) for k, name in enumerate(tree_cols)])
-    running = scored.select("__y", steps.alias("__steps")).select(
-        "__y", F.transform("__steps", lambda _, i: F.aggregate(
-            F.slice("__steps", 1, i + 1), F.lit(0.0), lambda acc, x: acc + x)).alias("__margins"))
-    per_step = running.select("__y", F.posexplode("__margins").alias("pos", "margin"))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin")))
-    return (per_step.groupBy("pos").agg(F.avg(clipped_log_loss(F.col("__y"), p, eps)).alias("loss"))
-            .select((F.col("pos") + 1).cast("int").alias("step"), F.col("loss").cast("double")))
+    scored = df.select(features_col, F.col(label_col).cast("double").alias("__y"), F.lit(0.0).alias("__margin0"))
+    for k, (tree, weight) in enumerate(zip(model.trees, model.treeWeights), start=1):
+        tree = tree.copy().setFeaturesCol(features_col).setPredictionCol("__tree")
+        scored = tree.transform(scored).withColumn(
+            f"__margin{k}", F.col(f"__margin{k - 1}") + F.lit(float(weight)) * F.col("__tree")).drop("__tree", "rawPrediction")
+    steps = range(1, len(model.trees) + 1)
+    losses = scored.agg(*(F.avg(clipped_log_loss(F.col("__y"), F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.col(f"__margin{k}"))), eps))
+                          .alias(str(k)) for k in steps))
+    per_step = F.explode(F.array(*(F.struct(F.lit(k).alias("step"), F.col(str(k)).alias("loss")) for k in steps)))
+    return losses.select(per_step.alias("s")).select("s.step", "s.loss")

@@ -16,6 +16,7 @@ from tripweave.operators.enrich import attach_features
 from tripweave.operators.graph import (Graph, build_graph, connected_components, degrees, pagerank,
                                        pagerank_until_converged, vertex_features)
 from tripweave.operators.summaries import mean_by
+from tripweave.operators.tours import vehicle_tours
 from tripweave.plans.graph_sql import (components_ctes, degree_ctes, pagerank_ctes, with_graph)
 from tripweave.session import cut_lineage
 from tripweave.sources.tables import read_table
@@ -128,3 +129,20 @@ def leg_avg_distance_by_passengers(spark: SparkSession, tables_dir: str) -> Data
 LEG_AVG_DISTANCE_BY_PASSENGERS_SQL = """
 SELECT passengers, AVG(distance_km) AS avg_distance_km FROM vehicle_legs GROUP BY passengers
 """
+
+
+def leg_tours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken tours of every vehicle, and where it had moved from without a recorded leg."""
+    return vehicle_tours(legs(spark, tables_dir))
+
+
+LEG_TOURS_SQL = """
+WITH l AS (SELECT *, LAG(dest_place) OVER (PARTITION BY vehicle_id ORDER BY depart_at, leg_id) AS before FROM vehicle_legs),
+t AS (SELECT *, SUM(CASE WHEN before = origin_place THEN 0 ELSE 1 END)
+                OVER (PARTITION BY vehicle_id ORDER BY depart_at, leg_id) AS tour FROM l)
+SELECT arg_min(leg_id, (depart_at, leg_id)) AS first_leg_id, vehicle_id, COUNT(*) AS n_legs,
+       arg_min(origin_place, (depart_at, leg_id)) AS start_place, MIN(depart_at) AS started_at,
+       arg_max_null(dest_place, (depart_at, leg_id)) AS end_place, arg_max_null(arrive_at, (depart_at, leg_id)) AS ended_at,
+       SUM(distance_km) AS distance_km, SUM(fare) AS fare, arg_min_null(before, (depart_at, leg_id)) AS moved_from
+FROM t GROUP BY vehicle_id, tour
+"""

@@ -156,6 +156,24 @@ SELECT {', '.join('t.' + c.strip() for c in TRIP_COLUMNS.split(','))},
 FROM taxi_trips t LEFT JOIN feat p ON t.PULocationID = p.id LEFT JOIN feat d ON t.DOLocationID = d.id""")
 
 
+def dropoff_vertex_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training set that describes both ends: complete trips with a nine-value ``features`` array."""
+    enriched = both_end_features(spark, tables_dir)
+    *measures, payment = model_columns(enriched)
+    inputs = [*measures, *(f"{end}_{name}" for end in ("pu", "do") for name in ("pagerank", "degree", "component"))]
+    return enriched.withColumn(payment, int_label(payment)).dropna(subset=[*inputs, payment]).withColumn("features", feature_array(inputs))
+
+
+DROPOFF_VERTEX_FEATURES_SQL = f"""
+SELECT * REPLACE (CAST(payment_type AS INTEGER) AS payment_type),
+       [trip_distance, CAST(passenger_count AS DOUBLE), fare_amount, pu_pagerank, CAST(pu_degree AS DOUBLE), pu_component,
+        do_pagerank, CAST(do_degree AS DOUBLE), do_component] AS features
+FROM ({BOTH_END_FEATURES_SQL})
+WHERE trip_distance IS NOT NULL AND NOT isnan(trip_distance) AND passenger_count IS NOT NULL
+  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount) AND payment_type IS NOT NULL
+  AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL"""
+
+
 def graph_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The graph training set: complete enriched trips with a six-value ``features`` array."""
     enriched = graph_enriched_trips(spark, tables_dir)

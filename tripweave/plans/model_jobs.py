@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tripweave.functions.roles import require_role
 from tripweave.operators import compare as cmp
+from tripweave.operators import evaluate as ev
 from tripweave.operators import models as ml
 from tripweave.operators import neural as nn
 from tripweave.operators.enrich import attach_features
@@ -81,6 +82,12 @@ def logistic_regression_graph(spark: SparkSession, tables_dir: str) -> DataFrame
     return _logistic_coefficients(*graph_set(spark, tables_dir))
 
 
+def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The baseline logistic regression's coefficient per class and feature, without intercepts."""
+    return (baseline_logistic_regression(spark, tables_dir).where(F.col("term") != "intercept")
+            .withColumnRenamed("term", "feature"))
+
+
 # --- random forest -----------------------------------------------------------------------------
 
 def _forest_predictions(rows: DataFrame, inputs: list[str], payment: str) -> DataFrame:
@@ -230,6 +237,20 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str, out_dir: str | No
                                     model_dir=f"{base}/models", results_path=f"{base}/runs")
 
 
+def compared_model_curves(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Confusion counts and rates of every compared run at each of its held-out scores.
+
+    The comparison stores the scores; the confusion counts at 0.5 are stored next to them.
+    """
+    runs = compare_feature_sets(spark, tables_dir, out_dir).select("run_name", "model", "feature_set", "model_path")
+    path = runs.first()["model_path"]
+    # one row for each of the six runs
+    scores = ev.usable_scores(cmp.held_out_scores(spark, path), key_cols=None).join(F.broadcast(runs), "run_name")
+    by_run = ["model", "feature_set"]
+    ev.confusion_matrix(scores, by_run).write.parquet(f"{path.rpartition('/')[0]}/confusion_counts")
+    return ev.roc_counts(scores, by_run)
+
+
 # --- the whole workflow ------------------------------------------------------------------------
 
 STEP_SCHEMA = StructType([StructField("step", StringType()), StructField("rows", LongType()),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators import evaluate as ev
+from tripweave.operators.paired import paired_auc_gain
 from tripweave.sources.tables import read_table
 
 RUN = ["run_name"]
@@ -159,3 +160,37 @@ SELECT model,
        MAX(CASE WHEN feature_set = 'baseline' THEN accuracy END) AS accuracy_baseline,
        MAX(CASE WHEN feature_set = 'graph' THEN accuracy END) AS accuracy_graph
 FROM s GROUP BY model"""
+
+
+def graph_gain_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and pair of its runs: what graph features add to the AUC, and whether it could be chance.
+
+    A baseline and a graph run are compared on the trips that both have scored with the same label.
+    """
+    rows = scored_rows(spark, tables_dir).select("run_name", "model", "feature_set", "row_key", "label", "y", "score")
+    pairs = [rows.where(F.col("feature_set") == feature_set).select(
+        "model", F.col("run_name").alias(f"{feature_set}_run"), "row_key", "label", F.col("score").alias(f"{feature_set}_score"), *more)
+        for feature_set, more in (("baseline", ["y"]), ("graph", []))]
+    return paired_auc_gain(pairs[0].join(pairs[1], ["model", "row_key", "label"]), ["model", "baseline_run", "graph_run"],
+                           "baseline_score", "graph_score")
+
+
+GRAPH_GAIN_TEST_SQL = f"""WITH {_USABLE_CTE},
+p AS (SELECT b.model, b.run_name AS baseline_run, g.run_name AS graph_run, b.row_key, b.y, b.score AS sb, g.score AS sg
+      FROM u b JOIN u g ON b.model = g.model AND b.row_key = g.row_key AND b.label = g.label
+      WHERE b.feature_set = 'baseline' AND g.feature_set = 'graph'),
+d AS (SELECT i.model, i.baseline_run, i.graph_run, i.row_key AS i, j.row_key AS j,
+             (sign(i.sg - j.sg) - sign(i.sb - j.sb)) / 2.0 AS d
+      FROM p i JOIN p j ON i.model = j.model AND i.baseline_run = j.baseline_run AND i.graph_run = j.graph_run
+      WHERE i.y = 1 AND j.y = 0),
+a AS (SELECT model, baseline_run, graph_run, var_samp(m) / COUNT(*) AS v
+      FROM (SELECT model, baseline_run, graph_run, i, AVG(d) AS m FROM d GROUP BY ALL) GROUP BY ALL),
+b AS (SELECT model, baseline_run, graph_run, var_samp(m) / COUNT(*) AS v
+      FROM (SELECT model, baseline_run, graph_run, j, AVG(d) AS m FROM d GROUP BY ALL) GROUP BY ALL),
+g AS (SELECT model, baseline_run, graph_run, AVG(d) AS gain FROM d GROUP BY ALL),
+n AS (SELECT model, baseline_run, graph_run, CAST(SUM(y) AS BIGINT) AS n_pos, CAST(COUNT(*) - SUM(y) AS BIGINT) AS n_neg
+      FROM p GROUP BY ALL)
+SELECT n.model, n.baseline_run, n.graph_run, n.n_pos, n.n_neg, g.gain AS auc_gain, sqrt(a.v + b.v) AS std_error,
+       CASE WHEN a.v + b.v > 0 THEN g.gain / sqrt(a.v + b.v) END AS z
+FROM n LEFT JOIN g USING (model, baseline_run, graph_run) LEFT JOIN a USING (model, baseline_run, graph_run)
+LEFT JOIN b USING (model, baseline_run, graph_run)"""

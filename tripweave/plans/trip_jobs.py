@@ -9,7 +9,9 @@ DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.roles import bind_roles, choose_column, conform, require_role
@@ -17,6 +19,7 @@ from tripweave.operators.prepare import (baseline_training_set, drop_incomplete,
                                          drop_incomplete_subset, feature_array, int_label,
                                          model_columns, sample_rows, split_rows)
 from tripweave.operators.summaries import count_by, mean_by
+from tripweave.operators.validate import checked_rows, read_checked, store_checked
 from tripweave.session import work_path
 from tripweave.sources.tables import read_stored, read_table, update_table, update_where, write_table
 
@@ -264,6 +267,68 @@ FROM taxi_trips
 """
 
 
+def stored_trip_table_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """What each version of the stored trip table holds, read from both versions after the correction.
+
+    Version 0 is the table as written, version 1 the one with zero passengers corrected to one.
+    """
+    target, df = path or work_path(spark, "stored_trips"), trips(spark, tables_dir)
+    passengers = F.col(require_role(df, "passenger_count"))
+    write_table(df, target)
+    before = update_table(spark, target, passengers == 0, {require_role(df, "passenger_count"): "1"})
+
+    def version(number: int, operation: str, location: str) -> DataFrame:
+        return read_stored(spark, location).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(passengers == 0).alias("zero_passengers")).select(
+            F.lit(number).alias("version"), F.lit(operation).alias("operation"), "n_rows", "zero_passengers")
+
+    versions = version(0, "write", before).unionByName(version(1, "update", target))  # two rows
+    corrected = F.lag("zero_passengers").over(Window.orderBy("version"))
+    return versions.select("version", "operation", "n_rows", F.coalesce(corrected, "n_rows").alias("n_changed"), "zero_passengers")
+
+
+STORED_TRIP_TABLE_HISTORY_SQL = """
+SELECT 0 AS version, 'write' AS operation, COUNT(*) AS n_rows, COUNT(*) AS n_changed,
+       COUNT(*) FILTER (passenger_count = 0) AS zero_passengers FROM taxi_trips
+UNION ALL SELECT 1, 'update', COUNT(*), COUNT(*) FILTER (passenger_count = 0), 0 FROM taxi_trips
+"""
+
+
+# --- checked trips ---------------------------------------------------------------------------
+
+MONTH = (datetime(2024, 1, 1, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc))
+
+
+def trip_faults(df: DataFrame, month: tuple[datetime, datetime] = MONTH) -> dict[str, Column]:
+    """What makes a trip invalid, by name: picked up outside the month, ended before it started, or no location."""
+    start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    pickup, dropoff = (F.col(require_role(df, role)) for role in ("pickup_location_id", "dropoff_location_id"))
+    return {"outside_month": (start < F.lit(month[0])) | (start >= F.lit(month[1])),
+            "ends_before_start": end < start,
+            "no_location": pickup.isNull() | dropoff.isNull()}
+
+
+def validated_trip_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store each valid trip once and the rest apart with reasons; return the rows of both tables.
+
+    Trips that were sent repeatedly are one row with their number of ``copies``.
+    """
+    df = trips(spark, tables_dir)
+    checked = checked_rows(df, trip_faults(df))
+    target = path or work_path(spark, "checked_trips")
+    store_checked(checked, target)
+    return read_checked(spark, target, checked.schema)
+
+
+VALIDATED_TRIP_TABLE_SQL = f"""
+SELECT {TRIP_COLUMNS}, COUNT(*) AS copies, list_filter([
+         CASE WHEN tpep_pickup_datetime < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                OR tpep_pickup_datetime >= TIMESTAMPTZ '2024-02-01 00:00:00+00' THEN 'outside_month' END,
+         CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'ends_before_start' END,
+         CASE WHEN PULocationID IS NULL OR DOLocationID IS NULL THEN 'no_location' END], lambda x: x IS NOT NULL) AS reasons
+FROM taxi_trips GROUP BY {TRIP_COLUMNS}
+"""
+
+
 # --- zones -----------------------------------------------------------------------------------
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
