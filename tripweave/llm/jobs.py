@@ -96,9 +96,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, by a model of pages whose document is in the corpus."""
-    order = F.xxhash64("page_id")
-    sample = _shown_documents(spark, tables_dir, "page_id", "html").filter("doc_id is not null").orderBy(order).limit(1_000)
-    labelled = read(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    sample = _shown_documents(spark, tables_dir, "page_id").filter("doc_id is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(1_000)
+    html = read(spark, tables_dir, "pages").select("page_id", "html").join(F.broadcast(sample), "page_id")
+    labelled = read(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(html), "doc_id")
     text = main_text.main_text(F.col("html"), main_text.learn_page_model(labelled))
     return read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -7,18 +7,19 @@ leaves and back down from the root, give each node's marginal; texts of blocks t
 content form the main text.
 
 A block is content only if all text below it is, and likewise for boilerplate, so these states pass
-to all children.  Potentials are counts from labelled pages.  Marks whose meaning is common knowledge
-start with a verdict, so a menu or a cookie notice is known even if no labelled page has one; labelled
-pages can overrule it.
+to all children.  The children of a mixed block may be either, and the potentials take no side there:
+a block with a thousand paragraphs is judged like one with five.  Potentials are counts from labelled
+pages.  Marks whose meaning is common knowledge start with a verdict, so a menu or a cookie notice is
+known even if no labelled page has one; labelled pages can overrule it, but no amount of text can.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from math import exp, log
+from math import exp, log, log1p
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -28,7 +29,8 @@ CONTENT, BOILERPLATE, MIXED = range(3)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr br".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_SHOWN = frozenset("head script style noscript template svg math iframe object select textarea button".split())
+NOT_SHOWN = frozenset("head title script style noscript template svg math iframe object select textarea button".split())
+HEAD_ONLY = frozenset("base link meta".split())
 #: A start tag of the key ends an open element of the values, up to the nearest other block.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -43,7 +45,7 @@ CONTENT_MARKS = ("article", "main", "post", "entry", "story", "content", "h1", "
 HOLDERS = frozenset(("html", "body", "main", "article"))
 PRIOR_COUNT = 20.0
 #: How far, in log-odds, one mark can speak for or against a state; the verdict of common knowledge.
-MOST_SAY, VERDICT = 3.0, 60.0
+MOST_SAY, VERDICT = 3.0, 1e9
 
 _WORDS = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
@@ -69,7 +71,9 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("#root", -1, ())]
         self.texts: list[str] = []
         self._open = [("#root", 0)]
+        self._opened: Counter[str] = Counter()  # how many open elements have a tag
         self._hidden: list[str] = []
+        self._begun: Counter[str] = Counter()  # elements begun inside the hidden one
         self._links = 0
         self._parts: list[str] = []
 
@@ -83,45 +87,51 @@ class _TreeBuilder(HTMLParser):
             self.texts.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._hidden:
-            if tag == self._hidden[-1]:
-                self._hidden.append(tag)
-            elif tag == "body" and self._hidden[-1] == "head":
-                self._hidden.clear()
-            else:
-                return
-        if tag in NOT_SHOWN:
+        if self._hidden == ["head"] and tag not in NOT_SHOWN | HEAD_ONLY:
+            self._hidden.clear()  # a head ends before the first tag that cannot stand in it
+        if self._hidden and tag != self._hidden[-1] and self._hidden != ["head"]:
+            self._begun[tag] += tag not in EMPTY
+        elif tag in NOT_SHOWN:
             self._hidden.append(tag)
         elif tag in INLINE:
             if tag == "br":
                 self._parts.append(" ")
             self._links += tag == "a"
-        else:
+        elif not self._hidden:
             self._end_text()
             self._links = 0
             if self._open[-1][0] == "p" or self._open[-1][0] in ENDS.get(tag, ()):
-                self._open.pop()
+                self._opened[self._open.pop()[0]] -= 1
             if tag in EMPTY:
                 return
             named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
             marks = () if tag in HOLDERS else tuple(_WORDS.findall(named))
-            inside = tag == "header" and any(name == "article" for name, _ in self._open)
+            inside = tag == "header" and self._opened["article"]
             self.nodes.append(Node("article header" if inside else tag, self._open[-1][1], marks))
             self._open.append((tag, len(self.nodes) - 1))
+            self._opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.pop()
-            return
+            elif self._begun[tag]:
+                self._begun[tag] -= 1
+            elif self._opened[tag]:
+                self._hidden.clear()  # a hidden element ends with the block around it
+            if not self._hidden:
+                self._begun.clear()
+            if self._hidden or not self._opened[tag]:
+                return
         if tag in INLINE:
             self._links = max(0, self._links - (tag == "a"))
             return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                self._end_text()
-                del self._open[depth:]
-                return
+        if self._opened[tag]:
+            self._end_text()
+            ended = None
+            while ended != tag:
+                ended, _ = self._open.pop()
+                self._opened[ended] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
@@ -147,43 +157,36 @@ def _marks(node: Node) -> list[str]:
     return [*dict.fromkeys((node.tag, *node.marks)), f"{node.tag} {kind}", f"{size} {kind}"]
 
 
+def _either(x: float, y: float) -> float:
+    """Logarithm of the sum of two weights given by their logarithms."""
+    return max(x, y) + log1p(exp(-abs(x - y)))
+
+
 @dataclass(frozen=True)
 class PageModel:
-    """Log-potentials: per mark and per parent-child pair of states."""
+    """Log-potentials: per mark and state, and of a mixed block inside a mixed block."""
 
     marks: dict[str, tuple[float, float, float]]
-    pairs: tuple[tuple[float, float, float], ...]
-
-    def _own(self, node: Node) -> list[float]:
-        logs = [0.0, 0.0, 0.0]
-        for mark in _marks(node):
-            for state, weight in enumerate(self.marks.get(mark, ())):
-                logs[state] += weight
-        top = max(logs)
-        return [exp(x - top) for x in logs]
+    mixed_in_mixed: float
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Per node, the probability of being content."""
-        own = [self._own(node) for node in nodes]
-        up = [[1.0, 1.0, 1.0] for _ in nodes]
+        belief = [[sum(self.marks[m][s] for m in _marks(node) if m in self.marks) for s in range(3)] for node in nodes]
+        up = [(0.0, 0.0, 0.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):  # children first
-            x, y, z = own[i]
-            message = [row[0] * x + row[1] * y + row[2] * z for row in self.pairs]
-            total = sum(message)
-            up[i] = [m / total for m in message]
-            parent = own[nodes[i].parent]
+            content, boilerplate, mixed = belief[i]
+            either = _either(_either(content, boilerplate), mixed + self.mixed_in_mixed)
+            up[i] = (content - either, boilerplate - either, 0.0)
+            parent = belief[nodes[i].parent]
             for state in range(3):
-                parent[state] *= up[i][state]
-            total = sum(parent)
-            own[nodes[i].parent] = [p / total for p in parent]
-        down = own  # the root's belief is complete; each child's follows from its parent's
+                parent[state] += up[i][state]
+        # the root's belief is complete; each child's follows from its parent's
         for i in range(1, len(nodes)):
-            parent = down[nodes[i].parent]
-            rest = [parent[s] / up[i][s] if up[i][s] else 0.0 for s in range(3)]
-            belief = [down[i][t] * sum(rest[s] * self.pairs[s][t] for s in range(3)) for t in range(3)]
-            total = sum(belief)
-            down[i] = [b / total for b in belief]
-        return [belief[CONTENT] for belief in down]
+            content, boilerplate, mixed = (b - u for b, u in zip(belief[nodes[i].parent], up[i]))
+            down = _either(content, mixed), _either(boilerplate, mixed), mixed + self.mixed_in_mixed
+            total = [b + d for b, d in zip(belief[i], down)]
+            belief[i] = [t - max(total) for t in total]
+        return [exp(b[CONTENT] - _either(b[CONTENT], _either(b[BOILERPLATE], b[MIXED]))) for b in belief]
 
     def extract(self, html: str | None) -> str:
         """Main text of a page: its content blocks joined by an empty line; empty if there is none."""
@@ -211,7 +214,7 @@ def _states(nodes: list[Node], content: list[bool]) -> list[int]:
 def fit_page_model(pages: list[tuple[str | None, str | None]]) -> PageModel:
     """Count potentials on (html, main text) pairs; a block is content if the main text holds it."""
     seen: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    pairs = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [PRIOR_COUNT, PRIOR_COUNT, PRIOR_COUNT / 2]]
+    in_mixed = [PRIOR_COUNT, PRIOR_COUNT, PRIOR_COUNT / 2]
     totals = [PRIOR_COUNT] * 3
     for html, main in pages:
         nodes, texts = page_tree(html)
@@ -223,7 +226,7 @@ def fit_page_model(pages: list[tuple[str | None, str | None]]) -> PageModel:
             for mark in _marks(node):
                 seen[mark][state] += 1
             if node.parent >= 0 and states[node.parent] == MIXED:
-                pairs[MIXED][state] += 1
+                in_mixed[state] += 1
     weights = {}
     for mark in {*seen, *BOILERPLATE_MARKS, *CONTENT_MARKS}:
         found = seen[mark]
@@ -233,7 +236,7 @@ def fit_page_model(pages: list[tuple[str | None, str | None]]) -> PageModel:
         start = (PRIOR_COUNT, 0.0, PRIOR_COUNT / 4) if mark in CONTENT_MARKS else (0.0, 0.0, 0.0)
         logs = [log((found[s] + start[s] + 1) / totals[s]) for s in range(3)]
         weights[mark] = tuple(max(x - max(logs), -MOST_SAY) for x in logs)
-    return PageModel(weights, tuple(tuple(n / sum(row) for n in row) for row in pairs))
+    return PageModel(weights, log(in_mixed[MIXED] / max(in_mixed)))
 
 
 def learn_page_model(labelled: DataFrame, html_col: str = "html", text_col: str = "text",
