@@ -40,13 +40,19 @@ class Rule:
     bad: float
 
 
+def _ratio(part: str, whole: str) -> Callable[[F.Column], F.Column]:
+    return lambda stats: F.try_divide(stats[part], stats[whole])
+
+
+#: The limits are strict, so that a single bad vote is common and means little.  Junk breaks several rules.
 RULES = (
-    Rule("symbols", lambda s: F.try_divide(s["n_symbols"], s["n_words"]), 0.10, 0.30),
-    Rule("repeated words", lambda s: F.try_divide(s["n_repeat_words"], s["n_words"]), 0.15, 0.40),
-    Rule("repeated lines", lambda s: F.try_divide(s["n_dup_lines"], s["n_lines"]), 0.20, 0.50),
-    Rule("capitals", lambda s: F.try_divide(s["n_upper"], s["word_chars"]), 0.15, 0.40),
-    Rule("long words", lambda s: F.try_divide(s["word_chars"], s["n_words"]), 10.0, 14.0),
-    Rule("words per sentence", lambda s: F.try_divide(s["n_words"], s["n_stops"]), 40.0, 120.0),
+    Rule("symbols by words", _ratio("n_symbols", "n_words"), 0.10, 0.30),
+    Rule("symbols by characters", _ratio("n_symbols", "word_chars"), 0.01, 0.04),
+    Rule("repeated words", _ratio("n_repeat_words", "n_words"), 0.10, 0.25),
+    Rule("repeated lines", _ratio("n_dup_lines", "n_lines"), 0.10, 0.30),
+    Rule("capitals", _ratio("n_upper", "word_chars"), 0.05, 0.10),
+    Rule("long words", _ratio("word_chars", "n_words"), 5.8, 6.5),
+    Rule("words per sentence", _ratio("n_words", "n_stops"), 20.0, 30.0),
 )
 
 
@@ -91,13 +97,13 @@ def _votes(stats: F.Column) -> F.Column:
     return total
 
 
-def estimate_posteriors(counts: dict[int, int], rounds: int = 200, false_alarms: float = 0.002) -> dict[int, float]:
+def estimate_posteriors(counts: dict[int, int], rounds: int = 200, false_alarms: float = 0.1) -> dict[int, float]:
     """Probability of good quality for each vote pattern, from how often each pattern occurs.
 
     Each rule has an unknown rate of bad votes among good texts and another among bad ones;
-    votes are independent given the quality, and abstaining says nothing.  Rules watch for
-    different faults, so a bad text seldom fails more than one.  What tells the classes apart is
-    that no rule votes against more than ``false_alarms`` of the good texts.
+    votes are independent given the quality, and abstaining says nothing.  Rules that vote
+    against the same texts are trusted; one that stands alone is overruled.  What tells the classes
+    apart is that no rule votes against more than ``false_alarms`` of the good texts.
     """
     patterns = sorted(counts)
     weight = np.array([counts[p] for p in patterns], float)
