@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import re
 import zlib
 
 import pytest
@@ -287,3 +288,67 @@ def test_empty_tables_give_empty_results(no_docs):
                    toxicity.drop_toxic(no_docs, toxicity.ToxicityModel(b"", b"")),
                    packing.pack_documents(no_docs, path), sharding.assign_shards(no_docs, ["a"])):
         assert result.filter(F.lit(True)).count() == 0
+
+
+def _long_page(paragraphs: int, head: str = "<head><title>Title</title></head><body>") -> tuple[str, list[str]]:
+    """A page made up for the test, and the blocks of its article."""
+    blocks = ["How a river made the town", *(f"Paragraph {i} tells a plain story of the river and its towns." for i in range(paragraphs))]
+    article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{b}</p>" for b in blocks[1:])
+    return (f"<html>{head}<nav><ul><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul></nav><main><article>{article}"
+            "<aside>See also this other story.</aside><div class=comments><p>I liked this story very much, thank you.</p></div>"
+            "</article></main><footer><p>Copyright by us.</p></footer></body></html>"), blocks
+
+
+@pytest.mark.parametrize("paragraphs", [1, 5, 80, 3_000])
+def test_main_text_does_not_depend_on_the_length_of_a_page(paragraphs):
+    pages = [_long_page(n) for n in (2, 3, 9)]
+    for model in (main_text.fit_page_model([]), main_text.fit_page_model([(html, "\n".join(blocks)) for html, blocks in pages])):
+        html, blocks = _long_page(paragraphs)
+        assert model.extract(html) == "\n\n".join(blocks)
+        html, blocks = _long_page(paragraphs, "<head><title>Title</title><meta name=a><script>var a;</script>")
+        assert model.extract(html) == "\n\n".join(blocks)
+
+
+def test_main_text_of_broken_pages():
+    model = main_text.fit_page_model([(html, "\n".join(blocks)) for html, blocks in map(_long_page, (2, 3, 9))])
+    menu = "<ul>" * 2_000 + "<li><a href=x>Menu</a>" + "</ul>" * 2_000
+    story = [f"Paragraph {i} tells a plain story of the river and its towns." for i in range(2_000)]
+    assert model.extract(f"<div>{menu}{''.join(f'<p>{s}</p>' for s in story)}</div>") == "\n\n".join(story)
+    assert model.extract("<div>" * 20_000 + "</section>" * 20_000) == ""
+    unclosed = ("<body><div><svg><g></div><p>After the open picture the text goes on as it should do.</p>"
+                "<div><select><option>one</div><p>And here it goes on again after the open list of choices.</p>")
+    assert model.extract(unclosed).count("\n\n") == 1 and "one" not in model.extract(unclosed).split()
+
+
+def test_ids_of_unusual_texts_equal_the_tokenizers():
+    """Random texts of letters, apostrophes, digits and marks, where pieces end in every possible way."""
+    from tokenizers import Tokenizer
+
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    plain = Tokenizer.from_str(definition)
+    draw = random.Random(7)
+    letters = "abcdefgstlmdvre'  ''.,!?-éèüößçñ«»°²½ 0123 AÉ\n"
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randint(1, 60))) for _ in range(3_000)]
+    texts += ["it's they're 'tis !'s", "“quoted” – dash", "日本語 text", "İstanbul", "\x7f a", "", None, "word " * 400_000, "x'" * 700_000]
+    want = [[*plain.encode(t or "", add_special_tokens=False).ids, packing.END_OF_TEXT] for t in texts]
+    found = packing._TextEncoder(definition).encode(texts)
+    assert [list(memoryview(ids).cast("I")) for ids in found] == want
+
+
+def test_text_counts_equal_plain_counting():
+    draw = random.Random(3)
+    for _ in range(300):
+        text = "".join(draw.choice(["a", "b", "C", "é", " ", "\n", "#", ".", " a", " b"]) for _ in range(draw.randint(0, 80)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if line.strip()]
+        assert quality_rules.text_stats(text)[:5] == (
+            len(words), sum(map(len, words)), text.count("#"), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_a_lone_bad_vote_is_overruled():
+    """Two rules that see the same fault, and a third that is wrong now and then, in made-up counts."""
+    junk, good, doubted = 1 + 3 + 2 * 9, 2 + 6 + 18, 2 + 6 + 9
+    posteriors = quality_rules.estimate_posteriors({junk: 100, good: 2_000, doubted: 30})
+    assert posteriors[junk] < 0.01 and posteriors[good] > 0.99 and posteriors[doubted] > 0.5

@@ -13,14 +13,17 @@ pieces within their class and looks up each rank's place.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+import re
 import string
+import unicodedata
 import zlib
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tripweave.llm.frames import settled
@@ -31,27 +34,71 @@ SIZES = 256
 END_OF_TEXT = 1
 #: Ranks within a class are counted in this many parts, so that no class is sorted by one task.
 PARTS = 1024
-CACHED_WORDS = 250_000
-MARKS = string.punctuation.replace("'", "")
+#: Characters of a text that is coded at once; more only in a text without spaces.
+BLOCK_CHARS = 1 << 20
 
-_encoders: dict[str, _WordEncoder] = {}
+_encoders: dict[str, _TextEncoder] = {}
 
+#: Texts of these characters alone take the fast way.  Their lower-case forms are among them, too.
+_UNUSUAL = re.compile("[^\t-\r -~\u00a0-\u012f\u0131-\u017f]")
+_END = 0x7F
+_SPACE, _LETTER, _NUMBER, _OTHER, _MARK = range(5)
+#: How far a character beyond ASCII moves if a piece ends with it: its first byte grows by 0x10.
+_MOVED = 0x400
 
-def _stem_and_marks(word: str) -> tuple[str, str | None]:
-    """A word of Latin letters in lower case and the punctuation after it; any other word whole and None.
 
-    The tokenizer lower-cases texts and treats letters and punctuation apart, so both parts keep
-    their ids.  Far fewer stems than words are new to a worker.
-    """
-    stem = word.rstrip(MARKS)
-    return (stem.lower(), word[len(stem):]) if stem.isalpha() and max(stem) < "\u0250" else (word, None)
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Per character: its kind, and the character that stands for it at the end of a piece."""
+    kinds, ended = np.full(0x180, _OTHER, np.uint8), np.arange(0x180, dtype=np.uint32)
+    for code in range(0x180):
+        char = chr(code)
+        group = unicodedata.category(char)[0]
+        kinds[code] = _SPACE if char.isspace() else {"L": _LETTER, "N": _NUMBER}.get(group, _OTHER)
+        if code > _END:
+            ended[code] += _MOVED
+        elif char.islower():
+            ended[code] = ord(char.upper())
+        elif char in string.punctuation:
+            ended[code] = string.punctuation.index(char)
+    kinds[_END] = _MARK
+    return kinds, ended
+
 
+_KINDS, _ENDED = _character_tables()
 
-class _WordEncoder:
-    """Token ids of whole texts, for tokenizers that lower-case and split at white space and punctuation.
 
-    Words repeat, so each distinct one is tokenised once per Python worker; the store of known
-    words starts afresh when full.
+def _with_marked_ends(text: str) -> str:
+    """Lower-case text without spaces, in which the last character of every piece is replaced.
+
+    Pieces are runs of letters, single digits, runs of other characters, and endings such as 's or 're.
+    """
+    codes = np.frombuffer((text.lower() + "  ").encode("utf-32-le"), "<u4")
+    kinds = _KINDS[codes]
+    ends = (kinds != np.append(kinds[1:], _SPACE)) | (kinds == _NUMBER)
+    marks = np.flatnonzero(codes == ord("'"))
+    marks = marks[(marks == 0) | (kinds[marks - 1] != _OTHER)]
+    first, second = codes[marks + 1], codes[marks + 2]
+    short = np.isin(first, [ord(c) for c in "stmd"])
+    long = np.zeros_like(short)
+    for a, b in ("re", "ve", "ll"):
+        long |= (first == ord(a)) & (second == ord(b))
+    ends[marks[short | long]] = False
+    ends[marks[short] + 1] = True
+    ends[marks[long] + 2] = True
+    return np.where(ends, _ENDED[codes], codes)[kinds != _SPACE].astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _token_bytes(token: str, of_character: dict[str, int]) -> tuple[bytes, bool]:
+    ended = token.endswith("</w>")
+    return bytes(of_character[c] for c in token.removesuffix("</w>")), ended
+
+
+class _TextEncoder:
+    """Token ids of whole texts, for lower-casing byte-pair tokenizers whose pieces end in ``</w>``.
+
+    Pairs are merged by tiktoken, which knows no ends of pieces.  Texts are therefore rewritten so that
+    a last character differs from the same one elsewhere, and the vocabulary likewise.  Texts with
+    characters beyond Latin letters go to the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,33 +106,67 @@ class _WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        simple = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {
-            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
-        self._stem_tokenizer = Tokenizer.from_str(json.dumps(simple))  # stems need no further preparation
-        self._known: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {"": b""}
+        shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+        hidden = [b for b in range(256) if b not in shown]
+        of_character = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+        ranks: dict[bytes, int] = {bytes([_END]): 0}
+        ids, last = [END_OF_TEXT], {}
+        for token, number in sorted(self._tokenizer.get_vocab(with_added_tokens=False).items(), key=itemgetter(1)):
+            raw, ended = _token_bytes(token, of_character)
+            if ended and len(raw) == 1:
+                last[raw[0]] = number
+            for key in self._spellings(raw, ended):
+                ranks[key] = len(ids)
+                ids.append(number)
+        self._ids = np.array(ids, "<u4")
+        # a character's last byte alone ends a piece if the byte before it is a moved one
+        self._moved = np.zeros(len(ids), bool)
+        self._loose = np.zeros(len(ids), "<u4")
+        for key, rank in ranks.items():
+            self._moved[rank] = 0xD2 <= key[-1] <= 0xD5
+            if len(key) == 1 and 0x80 <= key[0] < 0xC0:
+                self._loose[rank] = last[key[0]]
+        final = r"A-Z0-9\x00-\x1f\x7f\x{480}-\x{57f}"
+        self._merger = tiktoken.Encoding("pieces", pat_str=f"[^{final}]*[{final}]", mergeable_ranks=ranks, special_tokens={})
+
+    @staticmethod
+    def _spellings(raw: bytes, ended: bool) -> list[bytes]:
+        """How a token's bytes are written in rewritten texts."""
+        if ended and raw[-1] < 0x80:
+            return [raw[:-1] + bytes([_ENDED[raw[-1]]])] if raw[-1] != _END and not raw[-1:].isupper() and raw[-1] > 0x20 else []
+        if ended:
+            return [raw[:-2] + bytes([raw[-2] + 0x10, raw[-1]])] if len(raw) > 1 and 0xC2 <= raw[-2] <= 0xC5 else []
+        if any(b < 0x21 or b == _END or 0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0xD2 <= b <= 0xD5 for b in raw):
+            return []
+        return [raw, raw[:-1] + bytes([raw[-1] + 0x10])] if 0xC2 <= raw[-1] <= 0xC5 else [raw]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids and the end mark as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known, self._parts = {}, {"": b""}
-        known, parts = self._known, self._parts
-        new = {w: _stem_and_marks(w.decode()) for words in split for w in words if w not in known}
-        stems = {stem for stem, marks in new.values() if marks is not None and stem not in parts}
-        others = {part for stem, marks in new.values() for part in ((stem,) if marks is None else (marks,)) if part not in parts}
-        for tokenizer, unseen in ((self._stem_tokenizer, list(stems)), (self._tokenizer, list(others))):
-            found = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            parts.update((part, np.array(f.ids, "<u4").tobytes()) for part, f in zip(unseen, found))
-        known.update((word, parts[stem] + parts[marks or ""]) for word, (stem, marks) in new.items())
+        unusual = {i: text for i, text in enumerate(texts) if text and _UNUSUAL.search(text)}
+        joined = "".join(("" if i in unusual else text or "") + chr(_END) for i, text in enumerate(texts))
+        found, start = [], 0
+        while start < len(joined):
+            cut = joined.rfind(" ", start, start + BLOCK_CHARS) if len(joined) - start > BLOCK_CHARS else len(joined)
+            cut = cut if cut > start else joined.find(" ", start + 1)
+            stop = cut if cut > 0 else len(joined)
+            found.append(self._merger.encode_to_numpy(_with_marked_ends(joined[start:stop]), disallowed_special=()))
+            start = stop
+        ranks = np.concatenate(found)
+        ids = self._ids[ranks]
+        loose = 1 + np.flatnonzero((self._loose[ranks[1:]] > 0) & self._moved[ranks[:-1]])
+        ids[loose] = self._loose[ranks[loose]]
+        ends = np.flatnonzero(ranks == 0) + 1
+        coded = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+        for i, text in unusual.items():
+            coded[i] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + end
+        return coded
 
 
-def _encoder(definition: str) -> _WordEncoder:
+def _encoder(definition: str) -> _TextEncoder:
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
-        _encoders[key] = _WordEncoder(definition)
+        _encoders[key] = _TextEncoder(definition)
     return _encoders[key]
 
 
