@@ -149,7 +149,7 @@ class _TextEncoder:
             cut = joined.rfind(" ", start, start + BLOCK_CHARS) if len(joined) - start > BLOCK_CHARS else len(joined)
             cut = cut if cut > start else joined.find(" ", start + 1)
             stop = cut if cut > 0 else len(joined)
-            found.append(self._merger.encode_to_numpy(_with_marked_ends(joined[start:stop]), disallowed_special=()))
+            found.append(np.array(self._merger.encode_ordinary(_with_marked_ends(joined[start:stop])), np.uint32))
             start = stop
         ranks = np.concatenate(found)
         ids = self._ids[ranks]
