@@ -13,11 +13,13 @@ pieces within their class and looks up each rank's place.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import string
 import unicodedata
 import zlib
+from functools import cached_property
 from operator import itemgetter
 from pathlib import Path
 
@@ -35,7 +37,7 @@ END_OF_TEXT = 1
 #: Ranks within a class are counted in this many parts, so that no class is sorted by one task.
 PARTS = 1024
 #: Characters of a text that is coded at once; more only in a text without spaces.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 _encoders: dict[str, _TextEncoder] = {}
 
@@ -102,16 +104,14 @@ class _TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition = definition
+        vocabulary = json.loads(definition)["model"]["vocab"]
         shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
         hidden = [b for b in range(256) if b not in shown]
         of_character = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
         ranks: dict[bytes, int] = {bytes([_END]): 0}
         ids, last = [END_OF_TEXT], {}
-        for token, number in sorted(self._tokenizer.get_vocab(with_added_tokens=False).items(), key=itemgetter(1)):
+        for token, number in sorted(vocabulary.items(), key=itemgetter(1)):
             raw, ended = _token_bytes(token, of_character)
             if ended and len(raw) == 1:
                 last[raw[0]] = number
@@ -129,6 +129,14 @@ class _TextEncoder:
         final = r"A-Z0-9\x00-\x1f\x7f\x{480}-\x{57f}"
         self._merger = tiktoken.Encoding("pieces", pat_str=f"[^{final}]*[{final}]", mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def _tokenizer(self):
+        """The tokenizer itself, loaded only if a text needs it."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self._definition)
+
     @staticmethod
     def _spellings(raw: bytes, ended: bool) -> list[bytes]:
         """How a token's bytes are written in rewritten texts."""
@@ -190,7 +198,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         return pd.DataFrame(rows, columns=["doc_tokens", "crcs", "ids"])
 
     rows = docs.select(F.col(id_col).alias("row_id"), tokenised(F.col(text_col)).alias("t"))
-    pieces = rows.select("row_id", "t", F.posexplode("t.crcs").alias("nth", "crc"))
+    # every text has a piece; a plain explode would have texts tokenised once more, to filter out those without
+    pieces = rows.select("row_id", "t", F.posexplode_outer("t.crcs").alias("nth", "crc"))
     start = (F.col("nth") * SEQUENCE_TOKENS).cast("long")
     kept = [F.get("t.ids", "nth").alias("ids")] if with_ids else []
     return pieces.select(F.col("row_id").alias(id_col), start.alias("start"),
