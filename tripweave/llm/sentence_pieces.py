@@ -193,7 +193,8 @@ def encode_pieces(text: F.Column, vocabulary: PieceVocabulary) -> F.Column:
         coder = _coder(vocabulary)
         return pd.Series([coder.encode(t) for t in texts], dtype="object")
 
-    return encoded(text)
+    # otherwise a query that also decodes the ids would encode each text twice
+    return encoded.asNondeterministic()(text)
 
 
 def decode_pieces(ids: F.Column, vocabulary: PieceVocabulary) -> F.Column:
