@@ -91,10 +91,11 @@ def _table_places(data: bytes) -> np.ndarray:
 
 def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """How often each passage occurs, counted at most four times in a text, and in how many texts."""
-    times, holders = np.zeros(1 << TABLE_BITS, np.int32), np.zeros(1 << TABLE_BITS, np.int32)
+    small = np.min_scalar_type(4 * len(texts) + 1)  # these tables are the most that training holds at once
+    times, holders = np.zeros(1 << TABLE_BITS, small), np.zeros(1 << TABLE_BITS, small)
     for text in texts:
         places, counts = np.unique(_table_places(text), return_counts=True)
-        times[places] += np.minimum(counts, 4).astype(np.int32)
+        times[places] += np.minimum(counts, 4).astype(small)
         holders[places] += 1
     return times, holders
 
@@ -107,8 +108,9 @@ def _telling_stretches(toxic: list[bytes], ordinary: list[bytes], lift: float, e
     """
     times, holders = _occurrences(toxic)
     seen = np.flatnonzero(holders >= 3)
-    expected = (_occurrences(ordinary)[0][seen] + 1) * (sum(map(len, toxic)) / max(1, sum(map(len, ordinary))))
-    found = times[seen]
+    found = times[seen].astype(float)
+    del times, holders
+    expected = (_occurrences(ordinary)[0][seen] + 1.0) * (sum(map(len, toxic)) / max(1, sum(map(len, ordinary))))
     telling = np.zeros(1 << TABLE_BITS, np.int8)
     telling[seen[(found >= lift * expected) & (found * np.log(found / expected) - found + expected >= evidence)]] = 1
     stretches: Counter = Counter()
