@@ -32,6 +32,8 @@ CACHED_WORDS = 500_000
 CACHED_PAIRS = 1_000_000
 
 _built: dict[int, "PieceCoder"] = {}
+#: Latin letters, for telling words from the marks after them.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,10 @@ class PieceCoder:
         self._bytes_of = {number: piece.replace(SPACE, " ").encode() for piece, number, _ in self.vocabulary.pieces}
         self._bytes_of |= {number: bytes([b]) for b, number in enumerate(self.vocabulary.byte_ids)}
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _, _ in self.vocabulary.pieces)
-        self._parts = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # a word and a mark after it that no piece joins are coded apart, so that fewer words are new
+        marks = "".join(m for m in ".,;:!?" if not any(re.search(f"[{LETTERS}]{re.escape(m)}", p) for p, _, _ in self.vocabulary.pieces))
+        word = f"{SPACE}*[{LETTERS}]+(?=[{marks}])|" if marks and self.vocabulary.ranked else ""
+        self._parts = re.compile("(?s).+" if crossing else f"{word}{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def best_path(self, text: str) -> list[int]:
         """Piece ids with the highest total score for marked text."""
