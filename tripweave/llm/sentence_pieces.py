@@ -28,8 +28,8 @@ SPACE = "▁"
 #: Stands for a space mark that the text itself contains; no piece holds this character.
 LITERAL_MARK = "﷐"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 250_000
 
 _built: dict[int, "PieceCoder"] = {}
 #: Latin letters, for telling words from the marks after them.
