@@ -231,6 +231,15 @@ def test_pieces_of_a_bpe_model_are_those_of_sentencepiece():
         assert coder.decode(ids) == text
 
 
+def test_checked_pieces_are_the_encoded_ones(docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = sentence_pieces.PieceVocabulary.from_model(path)
+    coder = sentence_pieces.PieceCoder(vocabulary)
+    coded = docs.select("doc_id", sentence_pieces.encode_checked(F.col("text"), vocabulary).alias("coded"))
+    found = {r.doc_id: (bytes(r.ids), r.restored) for r in coded.select("doc_id", "coded.*").collect()}
+    assert found == {i: (coder.encode(t), True) for i, t in texts.items()}
+
+
 def test_main_text_of_a_page_unlike_the_labelled_ones(spark):
     labelled = [(f"<html><body><nav><a href=x>Home</a></nav><article><p>{prose(i, 30)}</p></article></body></html>",
                  prose(i, 30)) for i in range(10)]

@@ -113,7 +113,5 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them restores its text."""
     vocabulary = sentence_pieces.PieceVocabulary.from_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     coded = read(spark, tables_dir, "documents").select(
-        "doc_id", "text", sentence_pieces.encode_pieces(F.col("text"), vocabulary).alias("ids"))
-    restored = sentence_pieces.decode_pieces(F.col("ids"), vocabulary)
-    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), "ids",
-                        (restored == F.coalesce("text", F.lit(""))).alias("restored"))
+        "doc_id", sentence_pieces.encode_checked(F.col("text"), vocabulary).alias("coded"))
+    return coded.select("doc_id", (F.length("coded.ids") / 4).cast("long").alias("n_pieces"), "coded.ids", "coded.restored")

@@ -202,6 +202,24 @@ def encode_pieces(text: F.Column, vocabulary: PieceVocabulary) -> F.Column:
     return encoded.asNondeterministic()(text)
 
 
+def encode_checked(text: F.Column, vocabulary: PieceVocabulary) -> F.Column:
+    """Struct of the piece ids (``ids``) and whether decoding them gives the text again (``restored``).
+
+    Needs one Python worker and one automaton for each core, where encoding and then decoding needs two.
+    """
+
+    @F.pandas_udf("ids binary, restored boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        coder, ids, restored = _coder(vocabulary), [], []
+        for given in texts:
+            ids.append(coder.encode(given))
+            restored.append(coder.decode(ids[-1]) == (given or ""))
+        return pd.DataFrame({"ids": ids, "restored": restored})
+
+    # otherwise a query that takes both fields would encode each text twice
+    return checked.asNondeterministic()(text)
+
+
 def decode_pieces(ids: F.Column, vocabulary: PieceVocabulary) -> F.Column:
     """String column with the text that the piece ids stand for."""
 
