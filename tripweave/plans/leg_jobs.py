@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.enrich import attach_features
+from tripweave.operators.fastest import fastest_routes, mean_step_seconds
 from tripweave.operators.graph import (Graph, build_graph, connected_components, degrees, pagerank,
                                        pagerank_until_converged, vertex_features)
 from tripweave.operators.summaries import mean_by
 from tripweave.operators.tours import vehicle_tours
 from tripweave.plans.graph_sql import (components_ctes, degree_ctes, pagerank_ctes, with_graph)
 from tripweave.session import cut_lineage
-from tripweave.sources.tables import read_table
+from tripweave.sources.tables import merge_table, read_stored, read_table
 
 _T, _S, _D = "vehicle_legs", "origin_place", "dest_place"
 
@@ -146,3 +147,34 @@ SELECT arg_min(leg_id, (depart_at, leg_id)) AS first_leg_id, vehicle_id, COUNT(*
        SUM(distance_km) AS distance_km, SUM(fare) AS fare, arg_min_null(before, (depart_at, leg_id)) AS moved_from
 FROM t GROUP BY vehicle_id, tour
 """
+
+
+HUB_PLACE = 1007
+
+
+def fastest_routes_from_hub(spark: SparkSession, tables_dir: str, hub: int = HUB_PLACE) -> DataFrame:
+    """Fastest time from the hub to every place that recorded legs lead to, and the place before it on the way.
+
+    A step takes the mean time of all its legs; vehicles may be changed anywhere without waiting.
+    """
+    steps = mean_step_seconds(legs(spark, tables_dir), "origin_place", "dest_place", "depart_at", "arrive_at")
+    return fastest_routes(steps, hub)
+
+
+def merge_leg_batches(spark: SparkSession, path: str, batches: list[DataFrame]) -> DataFrame:
+    """Merge batches of changed legs into the leg table stored at ``path`` and return its rows with ``change``.
+
+    Cancelled legs are removed.  ``change`` tells legs in no batch (kept) from those that were stored
+    before the first batch (updated) and those that were not (added).
+    """
+    versions = [merge_table(spark, path, batch, "leg_id", "recorded_at", F.col("status") == "cancelled") for batch in batches]
+    if not versions:
+        return read_stored(spark, path).withColumn("change", F.lit("kept"))
+    sent = batches[0].select("leg_id")
+    for batch in batches[1:]:
+        sent = sent.union(batch.select("leg_id"))
+    sent = sent.distinct().withColumn("__sent", F.lit(True))
+    known = read_stored(spark, versions[0]).select("leg_id").distinct().withColumn("__known", F.lit(True))
+    change = F.when(F.col("__sent").isNull(), "kept").when(F.col("__known"), "updated").otherwise("added")
+    return (read_stored(spark, path).join(sent, "leg_id", "left").join(known, "leg_id", "left")
+            .withColumn("change", change).drop("__sent", "__known"))

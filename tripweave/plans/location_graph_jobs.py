@@ -15,6 +15,7 @@ from tripweave.operators.enrich import attach_features
 from tripweave.operators.graph import (DEFAULT_BROADCAST_ROWS, Graph, build_graph,
                                        connected_components, degrees, pagerank,
                                        pagerank_until_converged, vertex_features)
+from tripweave.operators.past_graphs import attach_past_features
 from tripweave.operators.prepare import feature_array, int_label, model_columns
 from tripweave.plans.graph_sql import (components_ctes, degree_ctes, pagerank_ctes, with_graph)
 from tripweave.plans.trip_jobs import TRIP_COLUMNS, trips, zones
@@ -283,3 +284,9 @@ SELECT v.id, z.Zone, z.Borough, pr.pagerank, deg.degree, cc.component
 FROM v LEFT JOIN pr ON v.id = pr.id LEFT JOIN deg ON v.id = deg.id LEFT JOIN cc ON v.id = cc.id
 LEFT JOIN taxi_zones z ON v.id = z.LocationID""")
 
+
+def point_in_time_graph_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with its pickup location's PageRank, degree and component in the graph of all earlier days."""
+    df = trips(spark, tables_dir)
+    pick, drop, when = (require_role(df, r) for r in ("pickup_location_id", "dropoff_location_id", "pickup_time"))
+    return attach_past_features(df, F.to_date(when), pick, drop)

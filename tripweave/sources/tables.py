@@ -133,15 +133,11 @@ def update_where(df: DataFrame, condition: str | Column,
     return df.select(*[new_values.get(c, F.col(c)) for c in df.columns])
 
 
-def update_table(spark: SparkSession, path: str, condition: str | Column,
-                 assignments: Mapping[str, str | Column], fmt: str = "parquet") -> str:
-    """Apply ``update_where`` to the table stored at ``path``; return where the rows before it are.
-
-    The earlier version stays readable in a folder beside the table until its owner removes it.
-    """
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, fmt: str = "parquet") -> str:
+    """Store ``rows``, which may be read from ``path``, as the table there; return where the rows before are."""
     path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
     fresh, before = f"{path}-updated-{mark}", f"{path}-before-{mark}"
-    write_table(update_where(read_stored(spark, path, fmt), condition, assignments), fresh, fmt=fmt)
+    write_table(rows, fresh, fmt=fmt)
     move(spark, path, before)
     try:
         move(spark, fresh, path)
@@ -150,3 +146,32 @@ def update_table(spark: SparkSession, path: str, condition: str | Column,
         raise
     spark.catalog.refreshByPath(path)
     return before
+
+
+def update_table(spark: SparkSession, path: str, condition: str | Column,
+                 assignments: Mapping[str, str | Column], fmt: str = "parquet") -> str:
+    """Apply ``update_where`` to the table stored at ``path``; return where the rows before it are.
+
+    The earlier version stays readable in a folder beside the table until its owner removes it.
+    """
+    return replace_table(spark, path, update_where(read_stored(spark, path, fmt), condition, assignments), fmt)
+
+
+def merged_rows(stored: DataFrame, batch: DataFrame, key: str, newest_by: str, deleted: Column) -> DataFrame:
+    """``stored`` after a batch of changes: a row for each key replaces all stored rows of the key, or is added.
+
+    Where ``deleted`` holds for a batch row, its key is removed instead.  Of several batch rows with
+    one key the newest by ``newest_by`` counts.  NULL is a key like any other.  Merging the same batch
+    again changes nothing.
+    """
+    columns = stored.columns
+    newest = batch.groupBy(F.col(key).alias("__key")).agg(F.max(F.struct(F.col(newest_by).alias("__order"), *columns)).alias("__row"))
+    changes = newest.select("__key", "__row.*")
+    kept = stored.join(changes.select("__key"), F.col(key).eqNullSafe(F.col("__key")), "left_anti")
+    return kept.unionByName(changes.where(~F.coalesce(deleted, F.lit(False))).select(*columns))
+
+
+def merge_table(spark: SparkSession, path: str, batch: DataFrame, key: str, newest_by: str, deleted: Column,
+                fmt: str = "parquet") -> str:
+    """Apply ``merged_rows`` to the table stored at ``path``; return where the rows before it are."""
+    return replace_table(spark, path, merged_rows(read_stored(spark, path, fmt), batch, key, newest_by, deleted), fmt)
