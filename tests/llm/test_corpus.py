@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -290,6 +291,26 @@ def test_tool_calls(spark):
     assert json.loads(found[3, "q"].message)["result"] == 'said "hi"'
 
 
+def test_equal_json_is_written_alike(spark):
+    alike = [["100", "1e2", "100.0", "1.00E+2"], ["0.5", "5e-1", "0.50"], ["0", "-0.0", "0e5", "0.000"], ["-12.25", "-1225e-2"],
+             ["12345678901234567890", "12345678901234567890.0"], ["12345678901234567891"], ["1e300", "10e299"], ["0.00001", "1e-5"],
+             ['{"b":[1.0,"1.0 \\" 2.0"],"a":-3}', '{"a": -3.0, "b": [1, "1.0 \\" 2.0"]}'], [json.dumps("1.0 \\" * 50_000)]]
+    rows = [(group, text) for group, texts in enumerate(alike) for text in texts]
+    found = spark.createDataFrame(rows, "alike int, text string").select("alike", "text", tool_calls.canonical_json(F.col("text")).alias("json")).collect()
+    assert len({r.json for r in found}) == len({(r.alike, r.json) for r in found}) == len(alike)
+    exact = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal)
+    assert all(exact.decode(r.json) == exact.decode(r.text) for r in found)
+    assert {r.json for r in found if r.alike < 4} == {"100", "0.5", "0", "-12.25"}
+
+
+def test_whole_numbers_are_integers(spark):
+    given = {"1.0": True, "1e2": True, "12345678901234567890": True, "-7": True, "1e300": True, "1.5": False, "1e-2": False, '"1"': False,
+             "true": False, "null": False}
+    calls = spark.createDataFrame([(n, f'{{"x": {n}}}') for n in given], "number string, arguments string")
+    errors = tool_calls.argument_errors(F.lit("add"), F.col("arguments"), {"add": {"x": ("integer", True)}})
+    assert {r.number: r.errors == [] for r in calls.select("number", errors.alias("errors")).collect()} == given
+
+
 def test_empty_tables_give_empty_results(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (exact_dedup.drop_exact_duplicates(no_docs), near_dedup.drop_near_duplicates(no_docs),

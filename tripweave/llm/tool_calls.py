@@ -3,7 +3,8 @@
 Calls and results meet in a hash join on conversation and call id.  A call may need the results of
 others; it is placed one level after the last of them, level by level, so each round touches only
 calls whose needs were met in the round before.  JSON is parsed, checked and written with Spark's
-variant type, which keeps keys in order: equal content gives equal text.
+variant type, which keeps keys in order, and equal numbers are written alike: equal content gives
+equal text.
 """
 
 from __future__ import annotations
@@ -13,13 +14,49 @@ from pyspark.sql import DataFrame, functions as F
 from tripweave.session import cut_lineage
 
 #: JSON types a parameter may have, as Spark names them in a variant's schema.
-_TYPES = {"string": r"^STRING$", "integer": r"^BIGINT$", "number": r"^(BIGINT|DOUBLE|DECIMAL.*)$",
+_TYPES = {"string": r"^STRING$", "number": r"^(BIGINT|DOUBLE|DECIMAL.*)$",
           "boolean": r"^BOOLEAN$", "array": r"^ARRAY<.*", "object": r"^OBJECT<.*"}
 
 
+#: JSON falls apart into strings, numbers and what stands between them.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
+#: Longest number that is written without an exponent.
+_PLAIN_DIGITS = 38
+
+
+def _plain_number(number: F.Column) -> F.Column:
+    """The form that all equal numbers share: 100 for 1e2 and 100.0, 0.5 for 5E-1, an exponent only for very long ones."""
+    mantissa = F.regexp_extract(number, r"^-?([\d.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]\+?(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.translate(mantissa, ".", ""), "^0+", "")
+    kept = F.regexp_replace(digits, "0+$", "")
+    # the number is `kept` times this power of ten
+    power = exponent - F.length(F.regexp_extract(mantissa, r"\.(\d*)$", 1)) + F.length(digits) - F.length(kept)
+    padded = F.lpad(kept, F.greatest(F.length(kept), 1 - power), "0")
+    written = (F.when(power.between(0, _PLAIN_DIGITS - F.length(kept)), F.concat(kept, F.repeat(F.lit("0"), power)))
+               .when(power.between(-_PLAIN_DIGITS, -1), F.concat(
+                   F.substring(padded, F.lit(1), F.length(padded) + power), F.lit("."), F.right(padded, -power)))
+               .otherwise(F.concat(kept, F.lit("E"), power)))
+    return F.when(kept == "", "0").otherwise(F.concat(F.when(number.startswith("-"), "-").otherwise(""), written))
+
+
+def _equal_numbers(text: F.Column) -> F.Column:
+    """JSON text with equal numbers written alike; strings stay as they are."""
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    written = F.transform(tokens, lambda t: F.when(t.rlike(r'^-?\d[^"]*[.E]'), _plain_number(t)).otherwise(t))
+    return F.when(text.rlike(r"\d[.E]"), F.array_join(written, "")).otherwise(text)
+
+
 def canonical_json(text: F.Column) -> F.Column:
-    """Compact JSON with sorted keys; null where the text is not JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """Compact JSON with sorted keys and equal numbers written alike; null where the text is not JSON."""
+    return _equal_numbers(F.to_json(F.try_parse_json(text)))
+
+
+def _has_type(value: F.Column, kind: str) -> F.Column:
+    """Whether a variant has a JSON type; every whole number is an integer, however it was written."""
+    if kind == "integer":
+        return _equal_numbers(F.to_json(value)).rlike(r"^-?\d+(E\d+)?$")
+    return F.schema_of_variant(value).rlike(_TYPES[kind])
 
 
 def argument_errors(tool: F.Column, arguments: F.Column, schemas: dict[str, dict[str, tuple[str, bool]]]) -> F.Column:
@@ -37,7 +74,7 @@ def argument_errors(tool: F.Column, arguments: F.Column, schemas: dict[str, dict
             given = F.try_variant_get(value, f"$['{parameter}']", "variant")
             if required:
                 found.append(F.when(given.isNull(), f"missing {parameter}"))
-            found.append(F.when(given.isNotNull() & ~F.schema_of_variant(given).rlike(_TYPES[kind]), f"{parameter} is not {kind}"))
+            found.append(F.when(given.isNotNull() & ~_has_type(given, kind), f"{parameter} is not {kind}"))
         extra = F.transform(F.array_except(names, F.array(*map(F.lit, parameters)).cast("array<string>")),
                             lambda n: F.concat(F.lit("unexpected "), n))
         checks = checks.when(tool == name, F.array_sort(F.concat(F.array_compact(F.array(*found).cast("array<string>")), extra)))
@@ -89,4 +126,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"),
         F.coalesce(F.try_parse_json("result"), quoted).alias("result"), "tool"))
     return rows.select("conv_id", "call_id", "tool", status.alias("status"), "level",
-                       errors.alias("errors"), message.alias("message"))
+                       errors.alias("errors"), message.alias("message")).withColumn("message", _equal_numbers(F.col("message")))
