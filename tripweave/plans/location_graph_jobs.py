@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.roles import require_role
+from tripweave.operators.communities import communities
 from tripweave.operators.enrich import attach_features
 from tripweave.operators.graph import (DEFAULT_BROADCAST_ROWS, Graph, build_graph,
                                        connected_components, degrees, pagerank,
@@ -290,3 +291,10 @@ def point_in_time_graph_features(spark: SparkSession, tables_dir: str) -> DataFr
     df = trips(spark, tables_dir)
     pick, drop, when = (require_role(df, r) for r in ("pickup_location_id", "dropoff_location_id", "pickup_time"))
     return attach_past_features(df, F.to_date(when), pick, drop)
+
+
+def trip_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations grouped so that trips mostly stay inside a group, starting from the boroughs."""
+    pairs = trip_graph(trips(spark, tables_dir)).edges.select("src", "dst", F.col("trip_count").alias("n"))
+    boroughs = zones(spark, tables_dir).select(F.col("LocationID").alias("id"), F.col("Borough").alias("group"))
+    return communities(pairs, boroughs)
