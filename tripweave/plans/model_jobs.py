@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 
 from pyspark.ml import PipelineModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -24,6 +25,7 @@ from tripweave.operators import models as ml
 from tripweave.operators import neural as nn
 from tripweave.operators.enrich import attach_features
 from tripweave.operators.graph import build_graph, vertex_features
+from tripweave.operators.importance import exchange_importance
 from tripweave.operators.prepare import (GRAPH_FEATURES, binary_label, int_label, model_columns,
                                          split_rows)
 from tripweave.plans import location_graph_jobs as loc
@@ -251,6 +253,18 @@ def compared_model_curves(spark: SparkSession, tables_dir: str, out_dir: str | N
     return ev.roc_counts(scores, by_run)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str, models: list[cmp.ModelSpec] | None = None) -> DataFrame:
+    """How far each compared model's held-out AUC falls without each feature, and without all graph features."""
+    train, test, sets = comparison_splits(spark, tables_dir)
+    inputs = sets["graph"]
+    fit_rows = ml.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = {spec.name: spec.make(inputs, "label").fit(fit_rows) for spec in models or default_models()}
+    finally:
+        fit_rows.unpersist()
+    return exchange_importance(fitted, test, "label", inputs, {c: [c] for c in inputs} | {"graph": list(GRAPH_FEATURES)})
+
+
 # --- the whole workflow ------------------------------------------------------------------------
 
 STEP_SCHEMA = StructType([StructField("step", StringType()), StructField("rows", LongType()),
