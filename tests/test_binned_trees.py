@@ -8,11 +8,11 @@ import sys
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import functions as F
 
 from tripweave.operators import models as ml
-from tripweave.operators.binned import CountedRows, _with_draws, bin_edges
+from tripweave.operators.binned import CountedRows, _with_draws, bin_edges, with_predictions
 
 NAMES = ["a", "b", "c"]
 
@@ -51,6 +51,30 @@ def test_boosting_on_counts_gives_the_scores_of_boosting_on_rows(rows):
     assert found == pytest.approx(want, abs=1e-9)
 
 
+class Counting(Transformer):
+    """Passes on what ``model`` gives, and notes how many rows it was asked about."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.asked = model, 0
+
+    def _transform(self, dataset):
+        self.asked += dataset.count()
+        return self.model.transform(dataset)
+
+
+def test_alike_rows_are_scored_once_and_all_are_kept(spark, rows):
+    model = ml.fit_pipeline(rows, NAMES, ml.boosted_trees("y", rounds=2, max_depth=3))
+    often = rows.crossJoin(spark.range(6)).drop("id")
+    trees = Counting(model.stages[-1])
+    for limit in (10**6, 0):  # combinations sent to every task, and shuffled
+        trees.asked = 0
+        found = with_predictions(PipelineModel([model.stages[0], trees]), often, limit)
+        assert trees.asked < rows.count()
+        columns = [*NAMES, "y", "probability", "prediction"]
+        assert sorted(found.select(*columns).collect()) == sorted(model.transform(often).select(*columns).collect())
+
+
 def test_alike_rows_are_drawn_as_often_as_single_ones(spark):
     counts = spark.range(400).select(F.lit(30.0).alias("__n"))
     drawn = np.array([r[0] for r in _with_draws(counts, 20, 1.0, 5).select("__draws").collect()])
