@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators import models as ml
 from tripweave.operators.binned import CountedRows, _with_draws, bin_edges, with_predictions
+from tripweave.operators.compare import _score_rows
 
 NAMES = ["a", "b", "c"]
 
@@ -75,6 +76,24 @@ def test_alike_rows_are_scored_once_and_all_are_kept(spark, rows):
         assert sorted(found.select(*columns).collect()) == sorted(model.transform(often).select(*columns).collect())
 
 
+def test_rows_without_a_value_are_scored_where_the_model_keeps_them(spark, rows):
+    bins, trees = ml.fit_pipeline(rows, NAMES, ml.random_forest("y", num_trees=3)).stages
+    model = PipelineModel([bins.copy({bins.handleInvalid: "keep"}), trees])
+    gaps = spark.createDataFrame([(None, 1, 7), (None, 1, 7), (2.0, None, 7), (math.nan, 2, None), (3.0, 1, 7)], "a double, b int, c int")
+    found, want = (df.select("b", "c", "prediction").orderBy("b", "c", "prediction").collect()
+                   for df in (with_predictions(model, gaps), model.transform(gaps)))
+    assert found == want and len(found) == 5
+
+
+def test_comparison_asks_the_trees_once_for_alike_rows(spark, rows):
+    model = ml.fit_pipeline(rows, NAMES, ml.random_forest("y", num_trees=3))
+    often = rows.crossJoin(spark.range(6)).drop("id")
+    trees = Counting(model.stages[-1])
+    counting = PipelineModel([model.stages[0], trees])
+    scores = _score_rows(counting, often, "y", "forest")
+    assert trees.asked < rows.count() and scores.count() == often.count()
+
+
 def test_alike_rows_are_drawn_as_often_as_single_ones(spark):
     counts = spark.range(400).select(F.lit(30.0).alias("__n"))
     drawn = np.array([r[0] for r in _with_draws(counts, 20, 1.0, 5).select("__draws").collect()])
