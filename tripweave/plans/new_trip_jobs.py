@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.roles import require_role
 from tripweave.operators import models as ml
+from tripweave.operators.binned import with_predictions
 from tripweave.operators.location_features import LocationFeatures
 from tripweave.operators.prepare import GRAPH_FEATURES, int_label, model_columns
 from tripweave.plans.trip_jobs import trips
@@ -50,7 +51,7 @@ def score_trips(model: PipelineModel, new: DataFrame) -> DataFrame:
     Probabilities and class are NULL for a trip that lacks a feature.
     """
     inputs = [*model_columns(new)[:3], *GRAPH_FEATURES]
-    scored = ml.class_probabilities(model.transform(new), [*new.columns, *GRAPH_FEATURES])
+    scored = ml.class_probabilities(with_predictions(model, new), [*new.columns, *GRAPH_FEATURES])
     complete = F.lit(True)
     for name in inputs:
         complete = complete & F.col(name).isNotNull() & ~F.isnan(F.col(name).cast("double"))
