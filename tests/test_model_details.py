@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tripweave.operators import models as ml
+from tripweave.operators import neural as nn
 from tripweave.operators.neural import NetworkWeights, score_column
 from tripweave.plans.sweep_jobs import sweep_trips, tree_settings
 
@@ -82,3 +83,23 @@ def test_sweep_holds_every_trip_out_once_and_saves_the_best(spark, scratch):
         assert (-r["auc"], r["value"]) == min((-o["auc"], o["value"]) for o in same)
         saved = PipelineModel.load(f"{scratch}/{r['model']}_{r['feature_set']}")
         assert saved.transform(trips.limit(5)).count() == 5
+
+
+def test_fits_pass_over_equal_rows_once(spark, monkeypatch):
+    rows = made_rows(2, 40)
+    df = spark.createDataFrame(rows * 5 + rows[:10], "a double, b double, c double, y int")
+    names, passes = ["a", "b", "c"], []
+    regression = ml.fit_pipeline(df, names, ml.logistic_regression("y")).stages[-1]
+    assert regression.summary.predictions.count() == 40
+
+    def counted(data, *args):
+        passes.append(data.count())
+        return single(data, *args)
+
+    single = nn.loss_and_gradient
+    monkeypatch.setattr(nn, "loss_and_gradient", counted)
+    _, losses = nn.train_network(df, names, "y", steps=1, track_loss=True)
+    assert passes == [40]
+    n, loss, gradient = single(df, names, "y", nn.initial_weights(3))
+    n_alike, loss_alike, gradient_alike = single(ml.alike_rows(df), names, "y", nn.initial_weights(3), "__n")
+    assert (n, loss) == (n_alike, pytest.approx(loss_alike)) and np.allclose(gradient, gradient_alike)
