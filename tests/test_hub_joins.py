@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripweave.operators import graph as gr
+from tripweave.operators.rank_blocks import settled_ranks
 from tripweave.session import cut_lineage
 
 HUB = 1_000_000
@@ -60,3 +61,16 @@ def test_results_do_not_depend_on_the_join(hub_edges):
     assert {r["id"]: r["pagerank"] for r in gr.pagerank(graph, max_iter=3, broadcast_rows=0).collect()} == pytest.approx(ranks)
     parts = set(map(tuple, gr.connected_components(graph).collect()))
     assert set(map(tuple, gr.connected_components(graph, broadcast_rows=0).collect())) == parts
+
+
+@pytest.mark.parametrize("task_edges", [500, 1_000_000])
+def test_settled_ranks_do_not_depend_on_blocks(hub_edges, task_edges):
+    edges = hub_edges.where("dst < 3000").union(hub_edges.where("dst < 900").select("dst", "src")).distinct()
+    graph = gr.graph_from_routes(edges)
+    expected = {r["id"]: r["pagerank"] for r in gr.pagerank_until_converged(graph, tol=0.02).collect()}
+    n = graph.vertex_count()
+    found = settled_ranks(graph.vertices, graph.edges, n, 0.02, 0.15, 1000, block_vertices=400, task_edges=task_edges)
+    ranks = {r["id"]: r["rank"] for r in found.collect()}
+    total = sum(ranks.values())
+    assert {k: v * n / total for k, v in ranks.items()} == pytest.approx(expected)
+    assert settled_ranks(graph.vertices, graph.edges, n, 0.02, 0.15, 2, block_vertices=400) is None
